@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwave.functions.dates import parse_date
-from moodwave.functions.labels import argmax_label, lookup
+from moodwave.functions.labels import argmax_label, finite, lookup
 from moodwave.schemas import (AUDIO_MEANS, CHART_REGIONS, DEFAULT_REGION, MOODS, SHARES,
                               ZSCORE_MOODS)
 
@@ -31,7 +31,7 @@ def _share_aggs(mood_col: str):
     n = F.count(F.lit(1))
     return [n.alias("track_count")] + [
         (F.count_if(F.col(mood_col) == m) / n).alias(s) for m, s in zip(MOODS, SHARES)
-    ] + [F.avg(a).alias(f"avg_{a}") for a in _AUDIO]
+    ] + [F.avg(finite(a)).alias(f"avg_{a}") for a in _AUDIO]
 
 
 def weekly_mood_shares(clusters: DataFrame, group: str = "chart_name",
