@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -47,7 +47,7 @@ def score_emotions(articles: DataFrame, scorer_factory: ScorerFactory, batch_row
     score_type = T.StructType([T.StructField(s, T.DoubleType()) for s in SCORES])
 
     @F.pandas_udf(score_type)
-    def _score(batches):
+    def _score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scorer = scorer_factory()
         for texts in batches:
             out = []
@@ -115,3 +115,15 @@ def topic_week_matrix(weekly: DataFrame, topics=None, value: str = "avg_joy", n_
                         "week_start")
     cells = weekly.select("topic", "week_start", F.col(value).cast("double").alias("value"))
     return grid.join(cells, ["topic", "week_start"], "left").select("topic", "week_start", "value")
+
+
+def score_new_dates(articles: DataFrame, scored: DataFrame, scorer_factory: ScorerFactory,
+                    key: str = "date") -> DataFrame:
+    """Score only articles whose ``key`` (the article date) has no scored row.
+
+    A late article for an already-scored date is never scored: the unit of
+    incremental work is the date, found by one anti join on distinct dates.
+    """
+    done = scored.select(F.col(key).cast("string").alias(key)).distinct()
+    fresh = articles.join(done, articles[key].cast("string") == done[key], "left_anti")
+    return score_emotions(fresh, scorer_factory)
