@@ -74,3 +74,92 @@ def media_history_index(log: DataFrame) -> DataFrame:
               .select("region", "period", "generation_id", "mood_archetype", "generated_at"))
     return files.join(newest, ["region", "period"], "left").select(
         "path", "date", "region", "period", "generation_id", "mood_archetype", "generated_at")
+
+
+def asof_emotions(log: DataFrame, weekly: DataFrame, weeks: int = 4, signals=None) -> DataFrame:
+    """Backward as-of join by region: the weekly signals of the Monday of
+    ``generated_at`` or one of the ``weeks - 1`` Mondays before it (newest
+    first), falling back to the row's own ``week_start``.
+
+    Each log row expands to its candidate weeks (a bounded fan-out), is
+    left-joined on (region, week), and keeps the first candidate that hit.
+    """
+    from moodwave.schemas import SIGNALS
+    signals = signals or SIGNALS
+    gen = F.to_date("generated_at")
+    cands = F.array(*[F.date_sub(F.trunc(gen, "week"), 7 * j) for j in range(weeks)], F.col("week_start"))
+    rows = log.select("generation_id", "region", F.posexplode(cands).alias("_pos", "_week"))
+    w = weekly.select("region", F.col("week_start").alias("_week"), *signals)
+    hits = rows.join(w, ["region", "_week"])
+    best = hits.groupBy("generation_id").agg(
+        F.min_by(F.struct(*signals), F.col("_pos")).alias("e"))
+    return log.join(best.select("generation_id", "e.*"), "generation_id", "left")
+
+
+def neighbour_lists(similar: DataFrame) -> DataFrame:
+    """Per query mood, its neighbours as an ordered list and as JSON text."""
+    grouped = similar.groupBy("mood_archetype").agg(F.array_sort(F.collect_list(F.struct(
+        "position", "title", "artist", "score"))).alias("_n"))
+    items = F.transform("_n", lambda x: F.struct(x["title"].alias("title"), x["artist"].alias("artist"),
+                                                 x["score"].alias("score")))
+    return grouped.select("mood_archetype", items.alias("neighbours"),
+                          F.to_json(items).alias("similar_tracks_json"))
+
+
+def neighbour_mood_profiles(similar: DataFrame, history: DataFrame, features=PROFILE_FEATURES) -> DataFrame:
+    """Mean features over all chart rows of each query mood's neighbours."""
+    keys = similar.select("mood_archetype", key_form("title").alias("title_key"),
+                          key_form("artist").alias("artist_key")).distinct()
+    rows = history.select(key_form("title").alias("title_key"), key_form("artist").alias("artist_key"),
+                          *[finite(f).alias(f) for f in features + ["key", "mode"]])
+    joined = keys.join(rows, ["title_key", "artist_key"])
+    return joined.groupBy("mood_archetype").agg(*[F.avg(f).alias(f) for f in features + ["key", "mode"]])
+
+
+def build_briefs(due: DataFrame, similar: DataFrame, history: DataFrame, as_of, centroid_profiles=None,
+                 phrases=None) -> DataFrame:
+    """One brief-log row per due forecast: mood, blend, ten neighbours and a
+    templated description.  Audio path and duration stay null."""
+    from moodwave.functions.dates import as_timestamp
+    from moodwave.operators.describe import DEFAULT_PHRASES, blend_map, describe
+    phrases = phrases or DEFAULT_PHRASES
+    lists = neighbour_lists(similar)
+    profiles = neighbour_mood_profiles(similar, history)
+    rows = due.withColumn("mood_archetype", F.col("predicted_mood"))
+    rows = rows.join(lists, "mood_archetype", "left").join(profiles, "mood_archetype", "left")
+    if centroid_profiles is not None:
+        fill = centroid_profiles.select("mood_archetype", *[F.col(c).alias(f"_c_{c}") for c in centroid_profiles.columns
+                                                          if c != "mood_archetype"])
+        rows = rows.join(fill, "mood_archetype", "left")
+        for c in centroid_profiles.columns:
+            if c != "mood_archetype" and c in rows.columns:
+                rows = rows.withColumn(c, F.coalesce(F.col(c), F.col(f"_c_{c}")))
+    blend = blend_map(F.col("mood_blend_json"), F.col("mood_archetype"))
+    profile = {c: F.col(c) for c in PROFILE_FEATURES + ["key", "mode"]}
+    stamp = as_timestamp(as_of)
+    return rows.select(
+        F.md5(F.concat_ws("|", "region", "period", stamp.cast("string"))).alias("generation_id"),
+        "week_start", "region", "period", "mood_archetype", F.to_json(blend).alias("mood_blend_json"),
+        describe(F.col("mood_archetype"), F.col("week_start"), blend, profile, phrases).alias("prompt_text"),
+        F.coalesce("similar_tracks_json", F.lit("[]")).alias("similar_tracks_json"),
+        F.lit(None).cast("string").alias("audio_gcs_path"), F.lit(None).cast("double").alias("duration_seconds"),
+        stamp.alias("generated_at"))
+
+
+def describe_log(log: DataFrame, history: DataFrame, weekly: DataFrame, phrases=None) -> DataFrame:
+    """Rebuild every logged brief's description from its neighbours' mean
+    profile, its region, the season of its week and the as-of week's news
+    emotions.  Rows without a mood keep their text."""
+    from moodwave.operators.describe import DEFAULT_PHRASES, blend_map, context_parts, describe
+    from moodwave.schemas import EMOTIONS
+    phrases = phrases or DEFAULT_PHRASES
+    prof = neighbour_profile_by_track(log, history)
+    rows = asof_emotions(log, weekly).join(prof.drop("neighbours"), "generation_id", "left")
+    emotions = {e: F.col(f"avg_{e}") for e in EMOTIONS if e != "neutral"}
+    emotions.update({c: F.col(c) for c in ["anxiety_index", "tension_index", "positivity_index"]})
+    mood = F.col("mood_archetype")
+    text = describe(mood, F.col("week_start"), blend_map(F.col("mood_blend_json"), mood),
+                    {c: F.col(c) for c in PROFILE_FEATURES}, phrases, context_parts(F.col("region"), emotions, phrases))
+    return rows.select("generation_id", "week_start", "region", "period", "mood_archetype",
+                       F.coalesce(text, F.col("prompt_text")).alias("prompt_text"),
+                       F.col("prompt_text").alias("previous_prompt_text"))
