@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwave.functions.dates import parse_date, parse_instant, sunday_week
+from moodwave.functions.labels import finite
 
 
 def classify_tracks(df: DataFrame) -> DataFrame:
     """Add mood, energy level, timbre and harmonic character from audio rules.
 
-    A comparison with null is false, so missing inputs fall to the last case.
+    A comparison with null is false, so missing inputs (null or NaN) fall to
+    the last case.
     """
-    v, e, t = F.col("valence"), F.col("energy"), F.col("tempo")
-    m1, m2, hp = F.col("mfcc_1"), F.col("mfcc_2"), F.col("harmonic_percussive_ratio")
+    v, e, t = finite("valence"), finite("energy"), finite("tempo")
+    m1, m2, hp = finite("mfcc_1"), finite("mfcc_2"), finite("harmonic_percussive_ratio")
 
     def case(*pairs, default):
         expr = None

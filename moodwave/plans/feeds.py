@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodwave.functions.dates import parse_date
 from moodwave.operators import linkage
 from moodwave.operators.news import new_history_rows, tag_topic
+from moodwave.schemas import TOPIC_KEYWORDS
 from moodwave.sources import pages, payloads
 from moodwave.sources.tables import read_table
 
@@ -127,3 +128,94 @@ def match_diagnostics(spark: SparkSession, root: str) -> DataFrame:
 def tag_news_topic(spark: SparkSession, root: str) -> DataFrame:
     news = read_table(spark, root, "news_history")
     return news.select("url", "date", "topic", "title", tag_topic(F.col("title")).alias("tagged_topic"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names;
+# tests compare each query above with its statement.
+
+FEED_RUN_DATE_SQL = "(SELECT max(try_strptime(chart_date, '%Y-%m-%d'))::DATE FROM chart_feed)"
+
+RELEASE_AGE_FILTER_SQL = f"""
+SELECT entry_id, title, artist, release_date, source, country, chart_rank, chart_date
+FROM chart_feed
+WHERE try_cast(release_date AS TIMESTAMP) IS NULL
+   OR try_cast(release_date AS TIMESTAMP) <= ({FEED_RUN_DATE_SQL} - INTERVAL 30 DAY)
+"""
+
+ACTIVE_ARTIST_FILTER_SQL = f"""
+SELECT entry_id, title, artist, release_date, source
+FROM chart_feed f
+WHERE f.artist IS NULL OR lower(trim(f.artist)) NOT IN (
+    SELECT lower(trim(artist)) FROM chart_feed
+    WHERE artist IS NOT NULL
+      AND try_cast(release_date AS TIMESTAMP) >= ({FEED_RUN_DATE_SQL} - INTERVAL 14 DAY))
+"""
+
+_LIGHT = "regexp_replace(regexp_replace(lower(coalesce({c}, '')), '^\\s+|\\s+$', '', 'g'), '[^\\p{{L}}\\p{{N}}_\\s]', '', 'g')"
+
+CROSS_PLATFORM_SQL = f"""
+WITH keyed AS (
+  SELECT *, {_LIGHT.format(c='title')} AS t, {_LIGHT.format(c='artist')} AS a FROM chart_feed),
+counts AS (SELECT t, a, count(DISTINCT source) AS source_count FROM keyed GROUP BY t, a)
+SELECT entry_id, title, artist, source, country, source_count
+FROM keyed JOIN counts USING (t, a) WHERE source_count >= 2
+"""
+
+_PRIMARY = "trim(artist)"
+for _sep in ["&", "Featuring", "featuring", ",", "X", "x", " and ", " And "]:
+    _PRIMARY = f"trim(split_part({_PRIMARY}, '{_sep}', 1))"
+
+PRIMARY_ARTIST_COUNTS_SQL = f"""
+SELECT artist, count(*) AS entries FROM (SELECT {_PRIMARY} AS artist FROM chart_feed)
+WHERE artist IS NOT NULL AND artist <> ''
+GROUP BY artist ORDER BY entries DESC, artist LIMIT 100
+"""
+
+FIRST_ARTISTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY first_entry_id) AS INTEGER) AS position, artist, first_entry_id
+FROM (SELECT artist, min(entry_id) AS first_entry_id FROM chart_feed
+      WHERE artist IS NOT NULL AND artist <> '' GROUP BY artist
+      ORDER BY first_entry_id LIMIT 100)
+"""
+
+MALFORMED_PAYLOADS_SQL = """
+SELECT payload_id, feed, substr(payload, 1, 200) AS head
+FROM feed_payloads WHERE NOT coalesce(json_valid(payload), false)
+"""
+
+_TOPIC_CASE = "CASE WHEN title IS NULL OR title = '' THEN 'general' " + " ".join(
+    "WHEN " + " OR ".join(f"contains(lower(title), '{w}')" for w in _words) + f" THEN '{_topic}'"
+    for _topic, _words in TOPIC_KEYWORDS
+) + " ELSE 'general' END"
+
+TOPIC_TAG_SQL = f"SELECT url, date, topic, title, {_TOPIC_CASE} AS tagged_topic FROM news_history"
+
+MATCH_DIAGNOSTICS_SQL = """
+WITH t AS (SELECT count(*) AS n FROM chart_history),
+per AS (SELECT match_layer AS layer, count(*) AS matched FROM chart_history
+        WHERE itunes_track_id IS NOT NULL GROUP BY match_layer
+        UNION ALL
+        SELECT NULL, count(*) FROM chart_history WHERE itunes_track_id IS NOT NULL)
+SELECT layer, n AS rows, matched, CASE WHEN n = 0 THEN 0.0 ELSE matched / n END AS match_rate FROM per, t
+"""
+
+_FULL = ("trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
+         "regexp_replace(lower(coalesce({c}, '')), '^\\s+|\\s+$', '', 'g'), '\\(.*?\\)', '', 'g'), "
+         "'\\bfeat\\.?\\b.*$', ''), '[^\\p{{L}}\\p{{N}}_\\s]', '', 'g'), '\\s+', ' ', 'g'))")
+
+EXACT_MATCH_SQL = f"""
+WITH s AS (SELECT entry_id, duration_ms, {_FULL.format(c='title')} AS t, {_FULL.format(c='artist')} AS a FROM chart_feed),
+c AS (SELECT *, {_FULL.format(c='title')} AS t, {_FULL.format(c='artist')} AS a FROM catalog_tracks),
+pairs AS (
+  SELECT s.entry_id, c.itunes_track_id, c.title AS itunes_title, c.artist AS itunes_artist, c.preview_url,
+         c.duration_ms AS itunes_duration_ms,
+         row_number() OVER (PARTITION BY s.entry_id ORDER BY
+             CASE WHEN s.duration_ms IS NOT NULL AND c.duration_ms IS NOT NULL
+                       AND abs(s.duration_ms - c.duration_ms) <= 10000 THEN 0 ELSE 1 END,
+             c.hit_rank, c.itunes_track_id, c.search_term) AS rn
+  FROM s JOIN c ON s.t = c.t AND s.a = c.a)
+SELECT entry_id, itunes_track_id, itunes_title, itunes_artist, preview_url, itunes_duration_ms,
+       CAST(1 AS INTEGER) AS match_layer
+FROM pairs WHERE rn = 1
+"""

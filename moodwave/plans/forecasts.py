@@ -48,3 +48,62 @@ def query_generation_log(spark: SparkSession, root: str, region: str = "all", k:
 def neighbour_profile_by_track(spark: SparkSession, root: str) -> DataFrame:
     return briefs.neighbour_profile_by_track(read_table(spark, root, "generation_log"),
                                              read_table(spark, root, "chart_history"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views under their names.
+
+ROLLING_ACCURACY_SQL = """
+WITH settled AS (
+  SELECT * FROM forecast_log
+  WHERE period IS NOT NULL AND correct IS NOT NULL
+    AND target_date >= (SELECT max(target_date) FROM forecast_log) - INTERVAL 56 DAY)
+SELECT count(*) AS n, count(*) FILTER (WHERE correct) AS hits,
+       CASE WHEN count(*) = 0 THEN NULL ELSE round(count(*) FILTER (WHERE correct) / count(*), 4) END AS accuracy
+FROM settled
+"""
+
+PREDICTION_SUMMARY_SQL = """
+WITH t AS (
+  SELECT count(*) AS total_weeks, count(*) FILTER (WHERE correct) AS total_correct,
+         CASE WHEN count(*) = 0 THEN NULL ELSE round(100.0 * count(*) FILTER (WHERE correct) / count(*), 1) END
+           AS accuracy_pct,
+         round(avg(confidence), 4) AS avg_confidence, min(week_start) AS first_week, max(week_start) AS last_week
+  FROM forecast_log WHERE period IS NULL)
+SELECT week_start, region, period, predicted_mood, actual_mood, correct, confidence, period IS NOT NULL AS is_forward,
+       total_weeks, total_correct, accuracy_pct, avg_confidence, first_week, last_week
+FROM forecast_log, t
+"""
+
+MEDIA_INDEX_SQL = """
+WITH files AS (
+  SELECT path, string_split(regexp_replace(string_split(path, '/')[-1], '\\.wav$', ''), '_') AS parts
+  FROM (SELECT DISTINCT audio_gcs_path AS path FROM generation_log WHERE audio_gcs_path IS NOT NULL)),
+named AS (
+  SELECT path, parts[1] AS date, array_to_string(parts[2:len(parts) - 1], '_') AS region, parts[-1] AS period
+  FROM files WHERE len(parts) >= 3),
+newest AS (
+  SELECT region, period, generation_id, mood_archetype, generated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY region, period ORDER BY generated_at DESC, generation_id DESC) AS rn
+    FROM generation_log) WHERE rn = 1)
+SELECT path, date, region, period, generation_id, mood_archetype, generated_at::TIMESTAMP AS generated_at
+FROM named LEFT JOIN newest USING (region, period)
+"""
+
+DUE_PERIODS_SQL = """
+WITH run AS (SELECT max(CAST(generated_at AS DATE)) AS d FROM generation_log),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY region, period
+                   ORDER BY week_start DESC, target_date DESC, ingested_at DESC) AS rn
+                 FROM forecast_log WHERE period IS NOT NULL) WHERE rn = 1),
+seen AS (
+  SELECT region, period,
+         bool_or(date_trunc('week', CAST(generated_at AS DATE)) = date_trunc('week', d)) AS week_seen,
+         bool_or(date_trunc('month', CAST(generated_at AS DATE)) = date_trunc('month', d)) AS month_seen
+  FROM generation_log, run GROUP BY region, period)
+SELECT l.region, l.period, l.week_start, l.target_date, l.predicted_mood, l.mood_blend_json
+FROM latest l LEFT JOIN seen s USING (region, period), run
+WHERE l.period = 'today'
+   OR (l.period = 'weekly' AND (dayofweek(d) = 1 OR NOT coalesce(s.week_seen, false)))
+   OR (l.period = 'monthly' AND (day(d) = 1 OR NOT coalesce(s.month_seen, false)))
+"""
