@@ -213,7 +213,7 @@ pairs AS (
          row_number() OVER (PARTITION BY s.entry_id ORDER BY
              CASE WHEN s.duration_ms IS NOT NULL AND c.duration_ms IS NOT NULL
                        AND abs(s.duration_ms - c.duration_ms) <= 10000 THEN 0 ELSE 1 END,
-             c.hit_rank, c.itunes_track_id, c.search_term) AS rn
+             c.hit_rank, c.itunes_track_id, c.search_term, c.duration_ms IS NULL, c.duration_ms) AS rn
   FROM s JOIN c ON s.t = c.t AND s.a = c.a)
 SELECT entry_id, itunes_track_id, itunes_title, itunes_artist, preview_url, itunes_duration_ms,
        CAST(1 AS INTEGER) AS match_layer
