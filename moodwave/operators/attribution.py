@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from moodwave.operators.forecast import calendar_features, correlation_importance, rank_importance
 from moodwave.schemas import FORECAST_FEATURES
+from moodwave.session import spread
 
 
 @dataclass
@@ -149,7 +150,7 @@ def feature_attribution(models: dict, labelled: DataFrame, features=FORECAST_FEA
                     out.extend((region, mood, f, float(v)) for f, v in zip(names, phi))
             yield pd.DataFrame(out, columns=["region", "mood_archetype", "feature", "value"])
 
-    long = rows.mapInPandas(explain, "region string, mood_archetype string, feature string, value double")
+    long = spread(rows).mapInPandas(explain, "region string, mood_archetype string, feature string, value double")
     agg = long.groupBy("region", "mood_archetype", "feature").agg(
         F.round(F.avg("value"), 6).alias("mean_shap_value"), F.round(F.avg(F.abs("value")), 6).alias("mean_abs_shap"))
     agg = agg.cache()

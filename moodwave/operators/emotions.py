@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from moodwave.functions.dates import monday, parse_date
 from moodwave.functions.labels import argmax_label
 from moodwave.schemas import EMOTION_MEANS, EMOTIONS, SCORES, SIGNALS
+from moodwave.session import spread
 
 # A scorer maps a batch of texts to a frame with one column per emotion
 # (fear ... neutral) holding probabilities; it is built once per task.
@@ -58,7 +59,7 @@ def score_emotions(articles: DataFrame, scorer_factory: ScorerFactory, batch_row
             frame.columns = SCORES
             yield frame.astype("float64").round(6)
 
-    titled = articles.filter(F.col("title").isNotNull() & (F.trim("title") != ""))
+    titled = spread(articles.filter(F.col("title").isNotNull() & (F.trim("title") != "")))
     scored = titled.withColumn("_s", _score(article_text()))
     scored = scored.select("*", *[F.col("_s")[s].alias(s) for s in SCORES]).drop("_s")
     return (scored.withColumn("emotion", argmax_label(SCORES, EMOTIONS))

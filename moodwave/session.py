@@ -59,3 +59,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def spread(df, *cols):
+    """Repartition rows that feed a CPU-heavy Python stage over every core.
+
+    Adaptive execution merges small shuffle partitions by byte size, which can
+    put a few megabytes of string pairs -- minutes of Python work -- into one
+    task.  A repartition with an explicit count (at least the cluster's
+    default parallelism) is not merged, so the work spreads over all cores.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * 2, 2)
+    return df.repartition(n, *cols) if cols else df.repartition(n)
