@@ -107,3 +107,9 @@ WHERE l.period = 'today'
    OR (l.period = 'weekly' AND (dayofweek(d) = 1 OR NOT coalesce(s.week_seen, false)))
    OR (l.period = 'monthly' AND (day(d) = 1 OR NOT coalesce(s.month_seen, false)))
 """
+
+QUERY_PREDICTIONS_SQL = f"""
+SELECT week_start, region, period, predicted_mood, actual_mood, correct, confidence, is_forward, accuracy_pct
+FROM ({PREDICTION_SUMMARY_SQL})
+ORDER BY week_start, region, period NULLS FIRST
+"""

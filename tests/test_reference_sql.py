@@ -19,6 +19,10 @@ CASES = [
     (feeds.match_catalog_exact, feeds.EXACT_MATCH_SQL, False),
     (tables.stage_hot100, tables.STAGED_HOT100_SQL, False),
     (tables.stage_forum_posts, tables.STAGED_FORUM_POSTS_SQL, False),
+    (tables.latest_video_stats, tables.LATEST_VIDEO_STATS_SQL, False),
+    (tables.stage_generation_log, tables.STAGED_GENERATION_LOG_SQL, False),
+    (tables.sanitize_feature_floats, tables.SANITIZED_FLOATS_SQL, False),
+    (tables.stage_chart_history, tables.STAGED_CHART_HISTORY_SQL, False),
     (tables.chart_performance, tables.CHART_PERFORMANCE_SQL, False),
     (tables.social_engagement, tables.SOCIAL_ENGAGEMENT_SQL, False),
     (tables.classify_tracks, tables.TRACK_LABELS_SQL, False),
@@ -27,6 +31,7 @@ CASES = [
     (tables.missing_chart_weeks, tables.MISSING_WEEKS_SQL, False),
     (forecasts.rolling_accuracy, forecasts.ROLLING_ACCURACY_SQL, False),
     (forecasts.prediction_summary, forecasts.PREDICTION_SUMMARY_SQL, False),
+    (forecasts.query_predictions, forecasts.QUERY_PREDICTIONS_SQL, False),
     (forecasts.media_history_index, forecasts.MEDIA_INDEX_SQL, False),
     (forecasts.due_periods, forecasts.DUE_PERIODS_SQL, False),
 ]
@@ -39,3 +44,10 @@ def test_query_matches_reference_sql(spark, data_dir, folder, query, sql, ordere
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
     assert_matches(query(spark, root), sql, root, ordered=ordered)
+
+
+def test_query_predictions_are_ordered_by_week_region_period(spark, data_dir):
+    """Rows sharing (week, region, period) may come in any order; the keys may not."""
+    rows = forecasts.query_predictions(spark, os.path.join(data_dir, "odd")).collect()
+    keys = [(r["week_start"], r["region"], r["period"] is not None, r["period"] or "") for r in rows]
+    assert keys == sorted(keys)
