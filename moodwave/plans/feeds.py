@@ -219,3 +219,24 @@ SELECT entry_id, itunes_track_id, itunes_title, itunes_artist, preview_url, itun
        CAST(1 AS INTEGER) AS match_layer
 FROM pairs WHERE rn = 1
 """
+
+_WORDS = "list_distinct(list_filter(string_split({c}, ' '), lambda w: length(w) >= 4))"
+
+TOKEN_MATCH_SQL = f"""
+WITH s AS (SELECT entry_id, duration_ms, {_FULL.format(c='artist')} AS a,
+                  {_WORDS.format(c=_FULL.format(c='title'))} AS words FROM chart_feed),
+c AS (SELECT *, {_FULL.format(c='artist')} AS a, {_WORDS.format(c=_FULL.format(c='title'))} AS cwords
+      FROM catalog_tracks),
+pairs AS (
+  SELECT s.entry_id, c.itunes_track_id, c.hit_rank, c.search_term,
+         CAST(len(list_filter(s.words, lambda w: list_contains(c.cwords, w))) AS INTEGER) AS shared_words,
+         CAST(len(s.words) AS INTEGER) AS source_words
+  FROM s JOIN c ON s.a = c.a
+  WHERE len(s.words) > 0 AND s.duration_ms IS NOT NULL AND c.duration_ms IS NOT NULL
+    AND abs(s.duration_ms - c.duration_ms) <= 15000)
+SELECT entry_id, itunes_track_id, shared_words, source_words FROM (
+  SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY shared_words DESC, hit_rank, itunes_track_id,
+                                                              search_term) AS rn
+  FROM pairs WHERE shared_words * 2 >= source_words)
+WHERE rn = 1
+"""
