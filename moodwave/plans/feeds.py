@@ -179,6 +179,51 @@ FROM (SELECT artist, min(entry_id) AS first_entry_id FROM chart_feed
       ORDER BY first_entry_id LIMIT 100)
 """
 
+# Elements of a JSON array at ``path`` of the valid payloads of one feed, with
+# their index ``i`` from 0 and the element as JSON ``e``.
+_ELEMENTS = """
+SELECT *, json_extract(arr, '$[' || i || ']') AS e
+FROM (SELECT *, json_extract(payload, '{path}') AS arr FROM feed_payloads
+      WHERE feed = '{feed}' AND coalesce(json_valid(payload), false))
+CROSS JOIN LATERAL (SELECT unnest(range(coalesce(json_array_length(arr), 0)::BIGINT)) AS i)
+"""
+
+STORE_CHART_SQL = f"""
+WITH rows AS (
+  SELECT json_extract_string(e, '$.id') AS track_id, upper(country) AS country, (i + 1)::BIGINT AS rank,
+         json_extract_string(e, '$.name') AS title, json_extract_string(e, '$.artistName') AS artist,
+         json_extract_string(e, '$.collectionName') AS album,
+         CASE WHEN coalesce(json_array_length(e, '$.genres'), 0) > 0
+              THEN json_extract_string(e, '$.genres[0].name') ELSE '' END AS genre,
+         json_extract_string(e, '$.releaseDate') AS release_date, json_extract_string(e, '$.url') AS url,
+         payload_id, fetched_at
+  FROM ({_ELEMENTS.format(path='$.feed.results', feed='store_chart')}))
+SELECT track_id, country, rank, title, artist, album, genre, release_date, url, payload_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id, country ORDER BY fetched_at, payload_id, rank) AS rn FROM rows)
+WHERE rn = 1
+"""
+
+FORUM_POSTS_SQL = f"""
+SELECT payload_id, i::BIGINT AS position, json_extract_string(e, '$.data.id') AS post_id,
+       json_extract_string(e, '$.data.title') AS title, json_extract_string(e, '$.data.selftext') AS body,
+       try_cast(json_extract_string(e, '$.data.score') AS BIGINT) AS score,
+       try_cast(json_extract_string(e, '$.data.upvote_ratio') AS DOUBLE) AS upvote_ratio,
+       coalesce(try_cast(json_extract_string(e, '$.data.num_comments') AS BIGINT), 0) AS num_comments,
+       chart AS subreddit,
+       to_timestamp(coalesce(try_cast(json_extract_string(e, '$.data.created_utc') AS DOUBLE), 0))::TIMESTAMP
+         AS created_at
+FROM ({_ELEMENTS.format(path='$.data.children', feed='forum')})
+"""
+
+TRACK_METADATA_SQL = """
+SELECT payload_id, request_term, json_extract_string(payload, '$.tracks.items[0].id') AS stream_track_id,
+       try_cast(json_extract_string(payload, '$.tracks.items[0].explicit') AS BOOLEAN) AS explicit,
+       try_cast(json_extract_string(payload, '$.tracks.items[0].duration_ms') AS BIGINT) AS duration_ms,
+       json_extract_string(payload, '$.tracks.items[0].external_urls.spotify') AS stream_url
+FROM feed_payloads WHERE feed = 'track_metadata' AND coalesce(json_valid(payload), false)
+"""
+
+
 MALFORMED_PAYLOADS_SQL = """
 SELECT payload_id, feed, substr(payload, 1, 200) AS head
 FROM feed_payloads WHERE NOT coalesce(json_valid(payload), false)

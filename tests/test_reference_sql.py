@@ -14,6 +14,9 @@ CASES = [
     (feeds.top_primary_artists, feeds.PRIMARY_ARTIST_COUNTS_SQL, True),
     (feeds.first_distinct_artists, feeds.FIRST_ARTISTS_SQL, False),
     (feeds.find_malformed_payloads, feeds.MALFORMED_PAYLOADS_SQL, False),
+    (feeds.parse_store_chart, feeds.STORE_CHART_SQL, False),
+    (feeds.parse_forum_payloads, feeds.FORUM_POSTS_SQL, False),
+    (feeds.parse_track_metadata, feeds.TRACK_METADATA_SQL, False),
     (feeds.tag_news_topic, feeds.TOPIC_TAG_SQL, False),
     (feeds.match_diagnostics, feeds.MATCH_DIAGNOSTICS_SQL, False),
     (feeds.match_catalog_exact, feeds.EXACT_MATCH_SQL, False),
