@@ -224,6 +224,55 @@ FROM feed_payloads WHERE feed = 'track_metadata' AND coalesce(json_valid(payload
 """
 
 
+LISTENER_CHART_SQL = f"""
+SELECT payload_id, (i + 1)::BIGINT AS rank, json_extract_string(e, '$.name') AS title,
+       json_extract_string(e, '$.artist.name') AS artist,
+       coalesce(try_cast(json_extract_string(e, '$.listeners') AS BIGINT), 0) AS listeners,
+       coalesce(try_cast(json_extract_string(e, '$.playcount') AS BIGINT), 0) AS playcount,
+       json_extract_string(e, '$.url') AS url, country
+FROM ({_ELEMENTS.format(path='$.tracks.track', feed='listener_chart')})
+"""
+
+VIDEO_CHART_SQL = f"""
+SELECT payload_id, (i + 1)::BIGINT AS rank, json_extract_string(e, '$.id') AS video_id,
+       json_extract_string(e, '$.snippet.title') AS title, json_extract_string(e, '$.snippet.channelTitle') AS channel,
+       json_extract_string(e, '$.snippet.publishedAt') AS published_at,
+       coalesce(json_extract_string(e, '$.snippet.tags[*]'), []::VARCHAR[]) AS tags,
+       coalesce(try_cast(json_extract_string(e, '$.statistics.viewCount') AS BIGINT), 0) AS view_count,
+       coalesce(try_cast(json_extract_string(e, '$.statistics.likeCount') AS BIGINT), 0) AS like_count,
+       coalesce(try_cast(json_extract_string(e, '$.statistics.commentCount') AS BIGINT), 0) AS comment_count,
+       country
+FROM ({_ELEMENTS.format(path='$.items', feed='video_chart')})
+"""
+
+CATALOG_SEARCH_SQL = f"""
+WITH hits AS (
+  SELECT try_cast(json_extract_string(e, '$.trackId') AS BIGINT) AS itunes_track_id,
+         json_extract_string(e, '$.trackName') AS title, json_extract_string(e, '$.artistName') AS artist,
+         json_extract_string(e, '$.collectionName') AS album, json_extract_string(e, '$.previewUrl') AS preview_url,
+         try_cast(json_extract_string(e, '$.trackTimeMillis') AS BIGINT) AS duration_ms,
+         json_extract_string(e, '$.releaseDate') AS release_date, json_extract_string(e, '$.primaryGenreName') AS genre,
+         request_term AS search_term, fetched_at, payload_id, i
+  FROM ({_ELEMENTS.format(path='$.results', feed='catalog_search')}))
+SELECT itunes_track_id, title, artist, album, preview_url, duration_ms, release_date, genre, search_term FROM (
+  SELECT *, row_number() OVER (PARTITION BY itunes_track_id ORDER BY fetched_at, payload_id, i) AS rn FROM hits
+  WHERE itunes_track_id IS NOT NULL AND preview_url IS NOT NULL AND preview_url != '')
+WHERE rn = 1
+"""
+
+ENRICHED_FEED_SQL = f"""
+WITH meta AS (
+  SELECT * FROM (
+    SELECT m.*, row_number() OVER (PARTITION BY m.request_term ORDER BY p.fetched_at DESC, m.payload_id DESC) AS rn
+    FROM ({TRACK_METADATA_SQL}) m JOIN feed_payloads p USING (payload_id))
+  WHERE rn = 1)
+SELECT f.entry_id, f.title, f.artist, meta.stream_track_id, meta.explicit,
+       CASE WHEN meta.payload_id IS NOT NULL THEN meta.duration_ms ELSE f.duration_ms END AS duration_ms,
+       meta.stream_url
+FROM chart_feed f LEFT JOIN meta ON meta.request_term = f.artist || ' ' || f.title
+"""
+
+
 MALFORMED_PAYLOADS_SQL = """
 SELECT payload_id, feed, substr(payload, 1, 200) AS head
 FROM feed_payloads WHERE NOT coalesce(json_valid(payload), false)

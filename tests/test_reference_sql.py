@@ -17,6 +17,10 @@ CASES = [
     (feeds.parse_store_chart, feeds.STORE_CHART_SQL, False),
     (feeds.parse_forum_payloads, feeds.FORUM_POSTS_SQL, False),
     (feeds.parse_track_metadata, feeds.TRACK_METADATA_SQL, False),
+    (feeds.parse_listener_chart, feeds.LISTENER_CHART_SQL, False),
+    (feeds.parse_video_chart, feeds.VIDEO_CHART_SQL, False),
+    (feeds.parse_catalog_search, feeds.CATALOG_SEARCH_SQL, False),
+    (feeds.enrich_track_metadata, feeds.ENRICHED_FEED_SQL, False),
     (feeds.tag_news_topic, feeds.TOPIC_TAG_SQL, False),
     (feeds.match_diagnostics, feeds.MATCH_DIAGNOSTICS_SQL, False),
     (feeds.match_catalog_exact, feeds.EXACT_MATCH_SQL, False),
