@@ -65,8 +65,12 @@ def news_backfill_rows(news_history: DataFrame, feed_payloads: DataFrame, as_of)
 
 
 def news_run_date(news_history: DataFrame) -> Column:
-    """Run date of the news backfill: the day after the latest ingestion."""
-    return news_history.select(F.date_add(F.max(F.to_date(F.substring("ingested_at", 1, 10))), 1)).scalar()
+    """Run date of the news backfill: the day after the latest loaded article date.
+
+    Ingestion times are not used: a few articles are loaded long after their
+    date and would move the run, and with it the 9-365-day window, past the
+    days that still lack articles."""
+    return news_history.select(F.date_add(F.max(parse_date("date")), 1)).scalar()
 
 
 def backfill_news_history(spark: SparkSession, root: str) -> DataFrame:
@@ -283,6 +287,54 @@ _TOPIC_CASE = "CASE WHEN title IS NULL OR title = '' THEN 'general' " + " ".join
     for _topic, _words in TOPIC_KEYWORDS
 ) + " ELSE 'general' END"
 
+def _news_rows_sql(chars: int) -> str:
+    """Articles of the three news shapes with feed precedence, description cut to ``chars``."""
+    return f"""
+  SELECT json_extract_string(e, '$.url') AS url, json_extract_string(e, '$.title') AS title,
+         substr(json_extract_string(e, '$.description'), 1, {chars}) AS description,
+         json_extract_string(e, '$.publishedAt') AS published_at, json_extract_string(e, '$.source.name') AS source,
+         NULL AS request_topic, 'news_headlines' AS feed, 1 AS prec, fetched_at, payload_id, i
+  FROM ({_ELEMENTS.format(path='$.articles', feed='news_headlines')})
+  UNION ALL
+  SELECT json_extract_string(e, '$.webUrl'), json_extract_string(e, '$.webTitle'),
+         substr(json_extract_string(e, '$.fields.bodyText'), 1, {chars}), json_extract_string(e, '$.webPublicationDate'),
+         NULL, topic, 'news_search', 2, fetched_at, payload_id, i
+  FROM ({_ELEMENTS.format(path='$.response.results', feed='news_search')})
+  UNION ALL
+  SELECT json_extract_string(e, '$.url'), json_extract_string(e, '$.title'),
+         substr(json_extract_string(e, '$.description'), 1, {chars}), json_extract_string(e, '$.published_at'),
+         json_extract_string(e, '$.source'), topic, 'news_es', 3, fetched_at, payload_id, i
+  FROM ({_ELEMENTS.format(path='$.data', feed='news_es')})"""
+
+
+_TAGGED = f"CASE WHEN feed = 'news_headlines' THEN {_TOPIC_CASE} ELSE request_topic END"
+
+NEWS_ARTICLES_SQL = f"""
+WITH rows AS ({_news_rows_sql(200)})
+SELECT url, title, description, published_at, source, {_TAGGED} AS topic, feed
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY prec, fetched_at, payload_id, i) AS rn
+      FROM rows WHERE title IS NOT NULL AND title != '')
+WHERE rn = 1
+"""
+
+NEWS_BACKFILL_SQL = f"""
+WITH rows AS ({_news_rows_sql(300)}),
+firsts AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY prec, fetched_at, payload_id, i) AS rn FROM rows) WHERE rn = 1),
+run AS (SELECT max(try_strptime(date, '%Y-%m-%d'))::DATE + 1 AS d FROM news_history),
+loaded AS (SELECT DISTINCT try_strptime(date, '%Y-%m-%d')::DATE AS day FROM news_history),
+fresh AS (
+  SELECT substr(published_at, 1, 10) AS date, {_TAGGED} AS topic, title, description, url, published_at,
+         feed AS source, strftime(run.d, '%Y-%m-%dT%H:%M:%SZ') AS ingested_at
+  FROM firsts, run
+  WHERE try_strptime(substr(published_at, 1, 10), '%Y-%m-%d')::DATE BETWEEN run.d - 365 AND run.d - 9
+    AND try_strptime(substr(published_at, 1, 10), '%Y-%m-%d')::DATE NOT IN (SELECT day FROM loaded WHERE day IS NOT NULL))
+SELECT date, topic, title, description, url, published_at, source, ingested_at FROM news_history
+UNION ALL
+SELECT * FROM fresh
+"""
+
+
 TOPIC_TAG_SQL = f"SELECT url, date, topic, title, {_TOPIC_CASE} AS tagged_topic FROM news_history"
 
 MATCH_DIAGNOSTICS_SQL = """

@@ -17,6 +17,8 @@ CASES = [
     (feeds.parse_store_chart, feeds.STORE_CHART_SQL, False),
     (feeds.parse_forum_payloads, feeds.FORUM_POSTS_SQL, False),
     (feeds.parse_track_metadata, feeds.TRACK_METADATA_SQL, False),
+    (feeds.parse_news_payloads, feeds.NEWS_ARTICLES_SQL, False),
+    (feeds.backfill_news_history, feeds.NEWS_BACKFILL_SQL, False),
     (feeds.parse_listener_chart, feeds.LISTENER_CHART_SQL, False),
     (feeds.parse_video_chart, feeds.VIDEO_CHART_SQL, False),
     (feeds.parse_catalog_search, feeds.CATALOG_SEARCH_SQL, False),
@@ -59,3 +61,15 @@ def test_query_predictions_are_ordered_by_week_region_period(spark, data_dir):
     rows = forecasts.query_predictions(spark, os.path.join(data_dir, "odd")).collect()
     keys = [(r["week_start"], r["region"], r["period"] is not None, r["period"] or "") for r in rows]
     assert keys == sorted(keys)
+
+
+def test_news_backfill_adds_articles_once(spark, data_dir):
+    """The backfill fills a missing day; run again on its own output it adds nothing."""
+    from moodwave.sources.tables import read_table
+    root = os.path.join(data_dir, "sf0.01")
+    history = read_table(spark, root, "news_history")
+    payloads = read_table(spark, root, "feed_payloads")
+    after = feeds.backfill_news_history(spark, root)
+    assert after.count() > history.count()
+    again = feeds.news_backfill_rows(after, payloads, feeds.news_run_date(after))
+    assert again.count() == 0
