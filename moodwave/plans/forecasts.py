@@ -113,3 +113,12 @@ SELECT week_start, region, period, predicted_mood, actual_mood, correct, confide
 FROM ({PREDICTION_SUMMARY_SQL})
 ORDER BY week_start, region, period NULLS FIRST
 """
+
+GENERATION_LOG_QUERY_SQL = """
+SELECT generation_id, generated_at::TIMESTAMP AS generated_at, region, period, mood_archetype, prompt_text,
+       coalesce(try_cast(try_cast(similar_tracks_json AS JSON)
+                         AS STRUCT(title VARCHAR, artist VARCHAR, score DOUBLE)[]), []) AS similar_tracks
+FROM generation_log
+ORDER BY generated_at DESC, generation_id DESC
+LIMIT 20
+"""

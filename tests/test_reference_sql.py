@@ -43,6 +43,7 @@ CASES = [
     (forecasts.prediction_summary, forecasts.PREDICTION_SUMMARY_SQL, False),
     (forecasts.query_predictions, forecasts.QUERY_PREDICTIONS_SQL, False),
     (forecasts.media_history_index, forecasts.MEDIA_INDEX_SQL, False),
+    (forecasts.query_generation_log, forecasts.GENERATION_LOG_QUERY_SQL, True),
     (forecasts.due_periods, forecasts.DUE_PERIODS_SQL, False),
 ]
 
