@@ -122,3 +122,22 @@ FROM generation_log
 ORDER BY generated_at DESC, generation_id DESC
 LIMIT 20
 """
+
+_PROFILE = ["tempo", "energy", "danceability", "valence", "acousticness", "instrumentalness", "loudness",
+            "speechiness", "spectral_centroid"]
+
+NEIGHBOUR_PROFILE_SQL = f"""
+WITH items AS (
+  SELECT generation_id, unnest(coalesce(try_cast(try_cast(similar_tracks_json AS JSON)
+                                                 AS STRUCT(title VARCHAR, artist VARCHAR, score DOUBLE)[]), [])) AS s
+  FROM generation_log),
+keys AS (SELECT DISTINCT generation_id, lower(trim(s.title)) AS tk, lower(trim(s.artist)) AS ak FROM items
+         WHERE lower(trim(s.title)) != '' AND lower(trim(s.artist)) != ''),
+profiles AS (SELECT lower(trim(title)) AS tk, lower(trim(artist)) AS ak,
+                    {", ".join(f"avg(CASE WHEN isnan({f}) THEN NULL ELSE {f} END) AS {f}" for f in _PROFILE)}
+             FROM chart_history GROUP BY 1, 2),
+matched AS (SELECT * FROM keys JOIN profiles USING (tk, ak))
+SELECT g.generation_id, count(m.tk)::INTEGER AS neighbours, {", ".join(f"avg(m.{f}) AS {f}" for f in _PROFILE)}
+FROM (SELECT DISTINCT generation_id FROM generation_log) g LEFT JOIN matched m USING (generation_id)
+GROUP BY g.generation_id
+"""

@@ -45,6 +45,7 @@ CASES = [
     (forecasts.query_predictions, forecasts.QUERY_PREDICTIONS_SQL, False),
     (forecasts.media_history_index, forecasts.MEDIA_INDEX_SQL, False),
     (forecasts.query_generation_log, forecasts.GENERATION_LOG_QUERY_SQL, True),
+    (forecasts.neighbour_profile_by_track, forecasts.NEIGHBOUR_PROFILE_SQL, False),
     (forecasts.due_periods, forecasts.DUE_PERIODS_SQL, False),
 ]
 
