@@ -34,6 +34,7 @@ CASES = [
     (tables.sanitize_feature_floats, tables.SANITIZED_FLOATS_SQL, False),
     (tables.stage_chart_history, tables.STAGED_CHART_HISTORY_SQL, False),
     (tables.standardize_features, tables.STANDARDIZED_FEATURES_SQL, False),
+    (tables.data_quality_checks, tables.QUALITY_CHECKS_SQL, False),
     (tables.chart_performance, tables.CHART_PERFORMANCE_SQL, False),
     (tables.social_engagement, tables.SOCIAL_ENGAGEMENT_SQL, False),
     (tables.classify_tracks, tables.TRACK_LABELS_SQL, False),
