@@ -156,7 +156,9 @@ def label_history(history: DataFrame, clusters: DataFrame) -> DataFrame:
                              "week_start", "chart_name", "rank", "mood_archetype")
     marked = keyed.join(labels.select("title_key", "artist_key", "week_start").distinct(),
                         ["title_key", "artist_key", "week_start"], "left_semi")
-    w = Window.partitionBy("title_key", "artist_key").orderBy(F.col("week_start").desc(), "rank", "chart_name")
+    # Rows tied on week, rank and chart prefer one linked to the catalog.
+    w = Window.partitionBy("title_key", "artist_key").orderBy(
+        F.col("week_start").desc(), "rank", "chart_name", F.col("itunes_track_id").asc_nulls_last())
     chosen = marked.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     mood = labels.groupBy("title_key", "artist_key", "week_start", "chart_name", "rank").agg(
         F.min("mood_archetype").alias("mood_archetype"))
