@@ -170,11 +170,25 @@ def label_history(history: DataFrame, clusters: DataFrame) -> DataFrame:
 INDEX_COLUMNS = ["id", "values", "title", "artist", "mood_archetype", "chart_name", "week_start"]
 
 
+def labelled_positions(history: DataFrame, labelled_history: DataFrame) -> DataFrame:
+    """Every chart row at the chosen position (track key, week, chart, rank) of
+    a labelled track, with that track's mood.  Repeats of the chosen row are
+    all kept, so a complete copy still indexes the track when the chosen copy
+    lacks a feature."""
+    pos = ["title_key", "artist_key", "week_start", "chart_name", "rank"]
+    keyed = history.withColumn("title_key", key_form("title")).withColumn("artist_key", key_form("artist"))
+    return keyed.join(labelled_history.select(*pos, "mood_archetype"), pos)
+
+
 def index_rows(labelled_history: DataFrame, params: DataFrame, features=FEATURES) -> DataFrame:
-    """Vector-index rows for labelled tracks: id = MD5 of the track key."""
+    """Vector-index rows for labelled tracks: id = MD5 of the track key.
+
+    Takes chart rows carrying a track key and mood (``labelled_positions``);
+    rows lacking a feature are skipped and one row per id is kept."""
     rows = standardize(labelled_history, params, features, out="values")
     rows = rows.withColumn("id", track_hash(F.col("title_key"), F.col("artist_key")))
-    w = Window.partitionBy("id").orderBy(F.col("week_start").desc(), "rank", "chart_name")
+    w = Window.partitionBy("id").orderBy(F.col("week_start").desc(), "rank", "chart_name",
+                                         F.col("itunes_track_id").asc_nulls_last())
     rows = rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return rows.select("id", "values", "title", "artist",
                        F.coalesce("mood_archetype", F.lit("unknown")).alias("mood_archetype"),
