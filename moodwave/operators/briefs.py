@@ -3,11 +3,12 @@ templated descriptions and the index of archived media files."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwave.functions.labels import finite
 from moodwave.functions.text import key_form
+from moodwave.operators.picks import first_per_key
 
 SIMILAR_SCHEMA = "array<struct<title:string,artist:string,score:double>>"
 PROFILE_FEATURES = ["tempo", "energy", "danceability", "valence", "acousticness", "instrumentalness",
@@ -69,9 +70,8 @@ def media_history_index(log: DataFrame) -> DataFrame:
         "path", F.get(parts, 0).alias("date"),
         F.array_join(F.slice(parts, 2, n - 2), "_").alias("region"),
         F.element_at(parts, -1).alias("period"), n.alias("_n")).where("_n >= 3").drop("_n")
-    w = Window.partitionBy("region", "period").orderBy(F.col("generated_at").desc(), F.col("generation_id").desc())
-    newest = (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-              .select("region", "period", "generation_id", "mood_archetype", "generated_at"))
+    newest = first_per_key(log.select("region", "period", "generation_id", "mood_archetype", "generated_at"),
+                           ["region", "period"], ["generated_at", "generation_id"], latest=True)
     return files.join(newest, ["region", "period"], "left").select(
         "path", "date", "region", "period", "generation_id", "mood_archetype", "generated_at")
 

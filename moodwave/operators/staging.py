@@ -7,12 +7,13 @@ wanted, one window per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwave.functions.dates import as_timestamp, parse_date, parse_instant
 from moodwave.functions.labels import finite
 from moodwave.functions.text import key_form
+from moodwave.operators.picks import first_per_key
 from moodwave.schemas import FEATURE_DEFAULTS, FEATURES, INTEGER_FEATURES
 
 
@@ -61,9 +62,7 @@ def stage_forum_posts(raw: DataFrame, as_of) -> DataFrame:
 
 def latest_video_stats(raw: DataFrame, as_of) -> DataFrame:
     """Newest load per video (greatest ingestion instant, then view count)."""
-    w = Window.partitionBy("video_id").orderBy(parse_instant("ingested_at").desc_nulls_last(),
-                                               F.col("view_count").desc_nulls_last())
-    latest = raw.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    latest = first_per_key(raw, ["video_id"], [parse_instant("ingested_at"), "view_count"], latest=True)
     return latest.select(
         "video_id", "title", F.col("channel_title").alias("channel"),
         F.col("view_count").cast("bigint").alias("view_count"), F.col("like_count").cast("bigint").alias("like_count"),

@@ -3,10 +3,11 @@ and the selection of forecasts still due a text brief."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwave.functions.dates import as_date, as_timestamp, monday
+from moodwave.operators.picks import first_per_key
 
 ACCURACY_LOG_COLUMNS = ["week_start", "region", "period", "predicted_mood", "actual_mood", "correct", "confidence",
                         "rolling_8w_acc", "rolling_8w_n", "validated_at"]
@@ -98,10 +99,8 @@ def query_predictions(summary: DataFrame, region: str | None = None, forward: bo
 
 def latest_forecasts(predictions: DataFrame) -> DataFrame:
     """Latest forecast per (region, period) by week, target date, then ingestion."""
-    w = Window.partitionBy("region", "period").orderBy(
-        F.col("week_start").desc(), F.col("target_date").desc(), F.col("ingested_at").desc())
     fc = predictions.where(F.col("period").isNotNull())
-    return fc.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return first_per_key(fc, ["region", "period"], ["week_start", "target_date", "ingested_at"], latest=True)
 
 
 def due_periods(predictions: DataFrame, log: DataFrame, as_of) -> DataFrame:
