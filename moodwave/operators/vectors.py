@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodwave.functions.labels import finite
 from moodwave.functions.text import key_form
 from moodwave.operators.history import complete_features
+from moodwave.operators.picks import first_per_key
 from moodwave.operators.staging import track_hash
 from moodwave.schemas import FEATURES, MOODS
 
@@ -156,10 +157,15 @@ def label_history(history: DataFrame, clusters: DataFrame) -> DataFrame:
                              "week_start", "chart_name", "rank", "mood_archetype")
     marked = keyed.join(labels.select("title_key", "artist_key", "week_start").distinct(),
                         ["title_key", "artist_key", "week_start"], "left_semi")
-    # Rows tied on week, rank and chart prefer one linked to the catalog.
-    w = Window.partitionBy("title_key", "artist_key").orderBy(
-        F.col("week_start").desc(), "rank", "chart_name", F.col("itunes_track_id").asc_nulls_last())
-    chosen = marked.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    # Latest week per track (an aggregate, reduced per task before the shuffle),
+    # then the first row of that week; rows tied on week, rank and chart prefer
+    # one linked to the catalog.  A track with very many rows never meets a
+    # sort of all of them in one task.
+    key = ["title_key", "artist_key"]
+    latest = marked.groupBy(*key).agg(F.max("week_start").alias("week_start"))
+    at_latest = marked.join(latest, [*key, "week_start"], "left_semi")
+    chosen = first_per_key(at_latest, key, ["rank", "chart_name", F.col("itunes_track_id").isNull(),
+                                           "itunes_track_id"])
     mood = labels.groupBy("title_key", "artist_key", "week_start", "chart_name", "rank").agg(
         F.min("mood_archetype").alias("mood_archetype"))
     return chosen.join(mood, ["title_key", "artist_key", "week_start", "chart_name", "rank"], "left")
