@@ -16,3 +16,13 @@ def stream_weekly_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     run = scratch_path(spark, f"topic-counts-{uuid.uuid4().hex}")
     tc.run_topic_counts(spark, f"{root.rstrip('/')}/news_history.parquet", f"{run}/state", f"{run}/checkpoint")
     return tc.topic_counts(spark, f"{run}/state")
+
+
+# The streamed counts equal the same aggregation over the static table.
+WEEKLY_TOPIC_COUNTS_SQL = """
+SELECT week_start, topic, count(*) AS articles, count(DISTINCT url) AS distinct_urls,
+       max(try_cast(ingested_at AS TIMESTAMP)) AS last_ingested_at
+FROM (SELECT *, date_trunc('week', try_strptime(date, '%Y-%m-%d'))::DATE AS week_start FROM news_history)
+WHERE week_start IS NOT NULL
+GROUP BY week_start, topic
+"""

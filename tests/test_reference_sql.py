@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from moodwave.plans import feeds, forecasts, tables
+from moodwave.plans import feeds, forecasts, streams, tables
 from tests.oracle import assert_matches
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     (forecasts.query_generation_log, forecasts.GENERATION_LOG_QUERY_SQL, True),
     (forecasts.neighbour_profile_by_track, forecasts.NEIGHBOUR_PROFILE_SQL, False),
     (forecasts.due_periods, forecasts.DUE_PERIODS_SQL, False),
+    (streams.stream_weekly_topic_counts, streams.WEEKLY_TOPIC_COUNTS_SQL, False),
 ]
 
 
