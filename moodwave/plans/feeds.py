@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodwave.functions.dates import parse_date
 from moodwave.operators import linkage
 from moodwave.operators.news import new_history_rows, tag_topic
+from moodwave.operators.picks import first_per_key
 from moodwave.schemas import TOPIC_KEYWORDS
 from moodwave.sources import pages, payloads
 from moodwave.sources.tables import read_table
@@ -60,7 +61,7 @@ def news_backfill_rows(news_history: DataFrame, feed_payloads: DataFrame, as_of)
     (descriptions cut at 300 characters, empty titles kept, one per url)."""
     rows = payloads.news_articles(feed_payloads, description_chars=300, keep_empty_titles=True)
     prec = F.array_position(F.array(*[F.lit(f) for f in payloads.NEWS_FEEDS]), F.col("feed"))
-    first = payloads._first_by(rows.withColumn("_prec", prec), ["url"], ["_prec", "fetched_at", "payload_id", "pos"])
+    first = first_per_key(rows.withColumn("_prec", prec), ["url"], ["_prec", "fetched_at", "payload_id", "pos"])
     return new_history_rows(news_history, first, as_of)
 
 
