@@ -17,7 +17,7 @@ from moodwave.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
     found = languages.identify_languages(docs, languages.train_language_model(docs))
-    unknown = found.where(F.col("lang_pred") == languages.UNKNOWN).select("doc_id")
+    unknown = stored(found.where(F.col("lang_pred") == languages.UNKNOWN).select("doc_id"), "unknown-languages")
     return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moodwave.llm.graphs import components
+from moodwave.llm.groups import whole_groups
 from moodwave.llm.text import LOWER_ASCII
 from moodwave.session import stored
 
@@ -148,18 +149,10 @@ def near_links(anchor: np.ndarray, prints: np.ndarray, max_bits: int) -> list[tu
 def linked_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``-``b`` between distinct fingerprints, enough to connect each component."""
     def run(batches):
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = rows["anchor"].searchsorted(rows["anchor"].iloc[-1]) if len(rows) else 0
-            yield compare(rows.iloc[:last])
-            rest = rows.iloc[last:]
-        if rest is not None:
-            yield compare(rest)
-
-    def compare(rows):
-        links = near_links(rows["anchor"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64), max_bits)
-        return pd.DataFrame(rows["fingerprint"].to_numpy()[np.array(links, int).reshape(-1, 2)], columns=["a", "b"])
+        for rows in whole_groups(batches, "anchor"):
+            marks = rows["fingerprint"].to_numpy()
+            links = near_links(rows["anchor"].to_numpy(), marks.view(np.uint64), max_bits)
+            yield pd.DataFrame(marks[np.array(links, int).reshape(-1, 2)], columns=["a", "b"])
 
     groups = in_blocks(at_anchors(prints, max_bits)).repartition("anchor").sortWithinPartitions("anchor")
     return groups.mapInPandas(run, "a long, b long").distinct()

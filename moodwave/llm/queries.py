@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwave.llm import decontamination, languages, mixing, near_duplicates, sharding
+from moodwave.llm import decontamination, languages, mixing, near_duplicates, repeated_passages, sharding
 from moodwave.sources.tables import read_table
 
 
@@ -46,3 +46,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         F.crc32("text").alias("text_crc32"))
     placed = sharding.assign_shards(docs, "doc_id", shards=40)
     return placed.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Words left of every document once passages of earlier documents are removed."""
+    found = repeated_passages.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
