@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwave.llm import decontamination, languages, mixing, near_duplicates, repeated_passages, sharding
+from moodwave.llm import (archives, conversations, decontamination, languages, metric_search, mixing, near_duplicates,
+                          repeated_passages, sharding)
 from moodwave.sources.tables import read_table
 
 
@@ -52,3 +53,25 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Words left of every document once passages of earlier documents are removed."""
     found = repeated_passages.remove_repeats(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every maximal logged conversation in chat markup."""
+    return conversations.render_conversations(read_table(spark, root, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 greatest inner products of every twentieth embedding with all others.
+
+    Components are taken as whole sixty-fourths; vectors with a null or non-finite component are left out.
+    """
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = read_table(spark, root, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    return metric_search.greatest_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to WARC bundles and return what reading them back gives."""
+    index = archives.write_archives(read_table(spark, root, "pages"), archives.archive_folder(spark))
+    return archives.read_archives(index).drop("payload")
