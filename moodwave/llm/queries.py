@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwave.llm import (archives, conversations, decontamination, languages, metric_search, mixing, near_duplicates,
-                          repeated_passages, sharding)
+from moodwave.llm import (archives, conversations, decontamination, languages, masked_lm, metric_search, mixing,
+                          near_duplicates, repeated_passages, sharding)
 from moodwave.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to WARC bundles and return what reading them back gives."""
     index = archives.write_archives(read_table(spark, root, "pages"), archives.archive_folder(spark))
     return archives.read_archives(index).drop("payload")
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    return masked_lm.score_documents(read_table(spark, root, "documents"))
