@@ -64,6 +64,12 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
+def sums_by(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the rows that belong to each number below n."""
+    cells = at[:, None] * rows.shape[1] + np.arange(rows.shape[1])
+    return np.bincount(cells.ravel(), rows.ravel(), n * rows.shape[1]).reshape(n, -1).astype(np.float32)
+
+
 class WindowNetwork:
     """Predicts a word's row and column in the class grid from the words around it."""
 
@@ -98,10 +104,8 @@ class WindowNetwork:
         column /= len(target)
         before = (row @ w["row"].T + column @ w["column"].T) * (1 - hidden * hidden)
         g = {"mix": seen.T @ before, "mix_bias": before.sum(0), "row": hidden.T @ row, "row_bias": row.sum(0),
-             "column": hidden.T @ column, "column_bias": np.zeros(SHAPES["column_bias"], np.float32),
-             "embed": np.zeros(SHAPES["embed"], np.float32)}
-        np.add.at(g["column_bias"], target // SIDE, column)
-        np.add.at(g["embed"], around.ravel(), (before @ w["mix"].T).reshape(-1, EMBEDDING))
+             "column": hidden.T @ column, "column_bias": sums_by(target // SIDE, column, SIDE),
+             "embed": sums_by(around.ravel(), (before @ w["mix"].T).reshape(-1, EMBEDDING), CLASSES + 1)}
         return g
 
 

@@ -80,22 +80,26 @@ def read_texts(texts: DataFrame) -> DataFrame:
         run, "doc_id long, text_key long, n_words long, sha string, places array<int>, anchors array<long>")
 
 
-def surroundings(candidates: DataFrame) -> DataFrame:
-    """The words around each anchor that its windows reach, ``before`` of them in front."""
+def around_anchors(candidates: DataFrame, with_words: bool) -> DataFrame:
+    """Each anchor's surroundings: the words that its windows reach, ``before`` of them in front.
+
+    ``digest`` stands for the surroundings; the words themselves come only on demand.
+    """
     def run(batches):
         for batch in batches:
             rows = []
             for doc_id, key, text, places in batch.itertuples(index=False):
                 words = text.split()
                 for p in places:
-                    around = b" ".join(words[max(p - BEFORE, 0):p + WINDOW])
-                    before = min(p, BEFORE)
-                    rows.append((doc_id, key, p, before, around, xxh3_128_digest(around + bytes([before])),
-                                 xxh64_intdigest(b" ".join(words[p:p + PREFIX])) >> 1))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "place", "before", "words", "digest", "prefix"])
+                    around, before = b" ".join(words[max(p - BEFORE, 0):p + WINDOW]), min(p, BEFORE)
+                    prefix = xxh64_intdigest(b" ".join(words[p:p + PREFIX])) >> 1
+                    rows.append((doc_id, key, p, prefix, xxh3_128_digest(around + bytes([before])))
+                                + ((before, around) if with_words else ()))
+            yield pd.DataFrame(rows, columns=columns)
 
-    return candidates.select("doc_id", "text_key", "text", "places").mapInPandas(
-        run, "doc_id long, text_key long, place int, before int, words binary, digest binary, prefix long")
+    schema = "doc_id long, text_key long, place int, prefix long, digest binary" + ", before int, words binary" * with_words
+    columns = [field.split()[0] for field in schema.split(", ")]
+    return candidates.select("doc_id", "text_key", "text", "places").mapInPandas(run, schema)
 
 
 def tree(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,10 +139,10 @@ def search_trees(around: DataFrame) -> DataFrame:
     """``firsts`` of each surroundings: the smallest document per window, by words before the anchor."""
     def run(batches):
         for rows in whole_groups(batches, "prefix"):
-            found = first_documents([w.split() for w in rows["words"]], rows["before"].to_numpy(), rows["smallest"].to_numpy())
+            found = first_documents([w.split() for w in rows["words"]], rows["before"].to_numpy(), rows["doc_id"].to_numpy())
             yield pd.DataFrame({"digest": rows["digest"], "firsts": list(found)})
 
-    return (around.repartition("prefix").sortWithinPartitions("prefix")
+    return (around.select("prefix", "digest", "before", "words", "doc_id").repartition("prefix").sortWithinPartitions("prefix")
             .mapInPandas(run, "digest binary, firsts array<long>"))
 
 
@@ -147,7 +151,7 @@ def search_full_length(around: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             rows = [(digest, a, xxh3_128_digest(b" ".join(row[at - a:at - a + WINDOW])), smallest)
-                    for digest, words, at, smallest in zip(batch["digest"], batch["words"], batch["before"], batch["smallest"])
+                    for digest, words, at, smallest in zip(batch["digest"], batch["words"], batch["before"], batch["doc_id"])
                     for row in [words.split()] for a in range(at + 1) if a <= BEFORE and len(row) - at >= WINDOW - a]
             yield pd.DataFrame(rows, columns=["digest", "a", "window", "smallest"])
 
@@ -187,24 +191,31 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     text = F.col("text").cast("binary")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"))
     read = stored(read_texts(texts), "text-anchors")
-    spots = read.where("doc_id is not null").select(
+    anchored = read.where("doc_id is not null").select(
         "doc_id", "text_key", F.explode(F.arrays_zip("places", "anchors")).alias("at")).select("doc_id", "text_key", "at.*")
-    shared = stored(spots.groupBy("anchors").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = stored(anchored.groupBy("anchors").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                     .where("low < high").select("anchors"), "shared-anchors")
-    places = (spots.join(shared, "anchors").groupBy("doc_id", "text_key").agg(F.collect_set("places").alias("places")))
+    places = (anchored.join(shared, "anchors").groupBy("doc_id", "text_key").agg(F.collect_set("places").alias("places")))
     candidates = stored(texts.join(places, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]), "shared-texts")
 
-    spread = surroundings(candidates)
-    around = stored(spread.groupBy("digest").agg(
-        F.min("doc_id").alias("smallest"), F.first("words").alias("words"),
-        F.first("before").alias("before"), F.first("prefix").alias("prefix")), "surroundings")
-    crowded = stored(around.groupBy("prefix").count().where(F.col("count") > crowd).select("prefix"), "crowded-prefixes")
-    firsts = stored(search_trees(around.join(crowded, "prefix", "left_anti")).unionByName(
-        search_full_length(around.join(crowded, "prefix", "left_semi"))), "first-documents")
+    spots = stored(around_anchors(candidates, with_words=False), "anchor-surroundings")
+    # Equal surroundings are looked at once, in the document with the smallest id.
+    first = spots.groupBy("digest").agg(F.min(F.struct("doc_id", "text_key", "place", "prefix")).alias("at")).select("at.*")
+    first = stored(first, "first-surroundings")
+    crowded = stored(first.groupBy("prefix").count().where(F.col("count") > crowd).select("prefix"), "crowded-prefixes")
+
+    def words_around(places: DataFrame) -> DataFrame:
+        places = places.groupBy("doc_id", "text_key").agg(F.collect_list("place").alias("places"))
+        return around_anchors(candidates.drop("places").join(places, ["doc_id", "text_key"]), with_words=True)
+
+    firsts = search_trees(words_around(first.join(crowded, "prefix", "left_anti")))
+    if not crowded.isEmpty():
+        firsts = firsts.unionByName(search_full_length(words_around(first.join(crowded, "prefix", "left_semi"))))
+    firsts = stored(firsts, "first-documents")
 
     earlier = F.filter(F.transform("firsts", lambda first, a: F.when(
         (first >= 0) & (first < F.col("doc_id")), F.col("place") - a)), lambda start: start.isNotNull())
-    starts = (spread.select("doc_id", "text_key", "place", "digest").join(firsts, "digest")
+    starts = (spots.join(firsts, "digest")
               .select("doc_id", "text_key", earlier.alias("starts")).where(F.size("starts") > 0)
               .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))
     removed = cut(candidates.join(starts, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "starts"))
