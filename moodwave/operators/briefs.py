@@ -83,6 +83,7 @@ def asof_emotions(log: DataFrame, weekly: DataFrame, weeks: int = 4, signals=Non
 
     Each log row expands to its candidate weeks (a bounded fan-out), is
     left-joined on (region, week), and keeps the first candidate that hit.
+    ``emotion_week`` is that week and ``weeks_back`` its distance, null for the fallback.
     """
     from moodwave.schemas import SIGNALS
     signals = signals or SIGNALS
@@ -92,7 +93,9 @@ def asof_emotions(log: DataFrame, weekly: DataFrame, weeks: int = 4, signals=Non
     w = weekly.select("region", F.col("week_start").alias("_week"), *signals)
     hits = rows.join(w, ["region", "_week"])
     best = hits.groupBy("generation_id").agg(
-        F.min_by(F.struct(*signals), F.col("_pos")).alias("e"))
+        F.min_by(F.struct(F.col("_week").alias("emotion_week"),
+                          F.when(F.col("_pos") < weeks, F.col("_pos")).cast("int").alias("weeks_back"), *signals),
+                 F.col("_pos")).alias("e"))
     return log.join(best.select("generation_id", "e.*"), "generation_id", "left")
 
 
@@ -155,7 +158,7 @@ def describe_log(log: DataFrame, history: DataFrame, weekly: DataFrame, phrases=
     phrases = phrases or DEFAULT_PHRASES
     prof = neighbour_profile_by_track(log, history)
     rows = asof_emotions(log, weekly).join(prof.drop("neighbours"), "generation_id", "left")
-    emotions = {e: F.col(f"avg_{e}") for e in EMOTIONS if e != "neutral"}
+    emotions = {e: F.col(f"avg_{e}") for e in EMOTIONS}
     emotions.update({c: F.col(c) for c in ["anxiety_index", "tension_index", "positivity_index"]})
     mood = F.col("mood_archetype")
     text = describe(mood, F.col("week_start"), blend_map(F.col("mood_blend_json"), mood),

@@ -8,6 +8,8 @@ k centroids (at most 7) and their mood scores reach the driver.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -41,26 +43,28 @@ def mood_scores(valence: Column, energy: Column, dance: Column, acoustic: Column
     }
 
 
-def fit_kmeans(rows: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 3, max_iter: int = 20,
-               sample_rows: int = 3000, features_col: str = "features"):
+def fit_kmeans(rows: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 10, max_iter: int = 20,
+               features_col: str = "features"):
     """Fit k-means for each k (best of ``starts`` seeds by training cost) and
-    keep the k with the best silhouette on a sample of at most ``sample_rows``
-    rows; the smaller k wins ties.  Returns (k, model, silhouette)."""
+    keep the k with the best silhouette over all rows; the smaller k wins
+    ties.  The fits of one k run side by side.  Returns (k, model, silhouette)."""
     rows = rows.cache()
     n = rows.count()
-    fraction = min(1.0, sample_rows / max(n, 1))
-    sample = rows.sample(False, fraction, seed).cache() if fraction < 1.0 else rows
     evaluator = ClusteringEvaluator(featuresCol=features_col, predictionCol="cluster_id")
     best = None
     for k in ks:
         if k >= n:
             break
-        fits = [KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol=features_col,
-                       predictionCol="cluster_id").fit(rows) for s in range(starts)]
+        with ThreadPool(starts) as pool:
+            fits = pool.map(lambda s: KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol=features_col,
+                                             predictionCol="cluster_id").fit(rows), range(starts))
         model = min(fits, key=lambda m: m.summary.trainingCost)
-        score = evaluator.evaluate(model.transform(sample))
+        score = evaluator.evaluate(model.transform(rows))
         if best is None or score > best[2]:
             best = (k, model, score)
+    rows.unpersist()
+    if best is None:
+        raise ValueError(f"{n} complete rows are too few to cluster")
     return best
 
 
@@ -90,7 +94,7 @@ def name_clusters(assigned: DataFrame, k: int, moods=MOODS) -> dict[int, str]:
     return names
 
 
-def cluster_tracks(history: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 3, features=FEATURES):
+def cluster_tracks(history: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 10, features=FEATURES):
     """Chart rows with ``cluster_id`` and ``mood_archetype``, plus the chosen k
     and its silhouette.  Rows lacking a feature are not clustered."""
     rows = standardize(history, None, features).withColumn("features", array_to_vector("vector"))

@@ -38,8 +38,8 @@ DEFAULT_PHRASES = {
 }
 
 # Energy and valence assumed when a profile lacks them, by mood.
-MOOD_DEFAULTS = {"euphoric": (0.75, 0.75), "melancholic": (0.3, 0.25), "aggressive": (0.8, 0.3),
-                 "peaceful": (0.25, 0.65), "groovy": (0.6, 0.6)}
+MOOD_DEFAULTS = {"euphoric": (0.78, 0.80), "melancholic": (0.32, 0.22), "aggressive": (0.82, 0.22),
+                 "peaceful": (0.22, 0.75), "groovy": (0.68, 0.65)}
 
 
 def _bucket(x: Column, cuts, labels) -> Column:
@@ -114,7 +114,10 @@ def describe(mood: Column, date: Column, blend: Column, profile: dict[str, Colum
 
 
 def context_parts(region: Column, emotions: dict[str, Column], phrases: dict = DEFAULT_PHRASES) -> list:
-    """Region phrase, top emotion, second emotion above 0.15 and index flags."""
+    """Region phrase, top emotion, second emotion above 0.15 and index flags.
+
+    Without any known emotion the text names none.
+    """
     names = [e for e in emotions if e not in ("anxiety_index", "tension_index", "positivity_index")]
     ranked = F.array_sort(F.array(*[F.struct((-F.coalesce(emotions[e], F.lit(0.0))).alias("neg"),
                                              F.lit(i).alias("i"), F.lit(e).alias("name"),
@@ -124,7 +127,7 @@ def context_parts(region: Column, emotions: dict[str, Column], phrases: dict = D
     emo = phrases["emotion"].split("{emotion}")
     sec = phrases["second_emotion"].split("{emotion}")
     parts = [_lookup(phrases["region"], region),
-             F.when(first.isNotNull(), F.concat(F.lit(emo[0]), first["name"], F.lit(emo[1]))),
+             F.when(F.coalesce(*[emotions[e] for e in names]).isNotNull(), F.concat(F.lit(emo[0]), first["name"], F.lit(emo[1]))),
              F.when(second["v"] > 0.15, F.concat(F.lit(sec[0]), second["name"], F.lit(sec[1])))]
     if "anxiety_index" in emotions:
         parts.append(F.when(emotions["anxiety_index"] > 0.6, phrases["anxiety"]))

@@ -28,22 +28,22 @@ def emotion_indices(df: DataFrame, prefix: str = "avg_", suffix: str = "") -> Da
               .withColumn("positivity_index", c("joy") + c("surprise")))
 
 
-def article_text(title="title", description="description", max_chars: int = 512):
-    """Classifier input: ``title. description``, or the title alone when the
+def article_text(title="title", description="description"):
+    """Classifier input, in full: ``title. description``, or the title alone when the
     description is empty or the word ``none``."""
     t, d = F.col(title), F.col(description)
     usable = d.isNotNull() & (F.trim(d) != "") & (F.lower(F.trim(d)) != "none")
-    return F.substring(F.when(usable, F.concat(t, F.lit(". "), d)).otherwise(t), 1, max_chars)
+    return F.when(usable, F.concat(t, F.lit(". "), d)).otherwise(t)
 
 
-def score_emotions(articles: DataFrame, scorer_factory: ScorerFactory, batch_rows: int = 64,
-                   title_max: int = 500) -> DataFrame:
+def score_emotions(articles: DataFrame, scorer_factory: ScorerFactory, batch_rows: int = 64) -> DataFrame:
     """Score titled articles with a caller-supplied emotion classifier.
 
     The classifier runs inside an iterator pandas UDF, so it is loaded once per
     task and fed Arrow batches; Spark spreads the articles over executors.
-    Adds the seven ``*_score`` columns (6 places, 0 when absent), the
-    dominant ``emotion`` (first on ties) and cuts the title to ``title_max``.
+    Adds the seven ``*_score`` columns (6 places, 0 when absent) and the dominant
+    ``emotion`` (first on ties).  The classifier gets whole texts; a limit on their
+    length is a matter of the model.
     """
     score_type = T.StructType([T.StructField(s, T.DoubleType()) for s in SCORES])
 
@@ -62,8 +62,7 @@ def score_emotions(articles: DataFrame, scorer_factory: ScorerFactory, batch_row
     titled = spread(articles.filter(F.col("title").isNotNull() & (F.trim("title") != "")))
     scored = titled.withColumn("_s", _score(article_text()))
     scored = scored.select("*", *[F.col("_s")[s].alias(s) for s in SCORES]).drop("_s")
-    return (scored.withColumn("emotion", argmax_label(SCORES, EMOTIONS))
-                  .withColumn("title", F.substring("title", 1, title_max)))
+    return scored.withColumn("emotion", argmax_label(SCORES, EMOTIONS))
 
 
 def weekly_emotions(scored: DataFrame, date_col: str = "date", topic_col: str = "topic") -> DataFrame:

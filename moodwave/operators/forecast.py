@@ -8,9 +8,9 @@ whose positive-class probabilities are normalised into a mood distribution.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from moodwave.functions.dates import as_date, monday
 from moodwave.functions.labels import argmax_label
 from moodwave.schemas import CALENDAR_FEATURES, FORECAST_FEATURES, MOODS, SHARES, SIGNALS
+from moodwave.session import stored
 
 LABEL_FEATURES = SIGNALS + SHARES
 
@@ -139,7 +140,8 @@ class RegionModel:
 
 @dataclass
 class ForecastParams:
-    max_iter: int = 20
+    max_iter: int = 200
+    validation_tol: float = 0.01
     max_depth: int = 4
     step_size: float = 0.1
     subsampling_rate: float = 0.8
@@ -148,8 +150,12 @@ class ForecastParams:
 
 
 def training_frame(labelled: DataFrame, half_life: float = 26.0) -> DataFrame:
-    """Training rows with calendar features, weights and the feature vector."""
-    rows = calendar_features(sample_weights(labelled, half_life))
+    """Training rows with calendar features, weights and the feature vector.
+
+    Every fifth week of a region and class is marked for validation, which stops the boosting.
+    """
+    nth = F.row_number().over(Window.partitionBy("region", "target_mood").orderBy("week_start"))
+    rows = calendar_features(sample_weights(labelled, half_life)).withColumn("validation", nth % 5 == 0)
     return VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep").transform(rows)
 
 
@@ -157,30 +163,39 @@ def train_forecaster(labelled: DataFrame, params: ForecastParams | None = None,
     """Fit one weighted one-vs-rest boosted-tree model set per region.
 
     Regions are few (a bounded list read from the data); each fit is a
-    distributed MLlib job over that region's weekly rows.  A region with a
-    single target class gets a constant forecast.
+    distributed MLlib job over that region's weekly rows, and the fits run side by
+    side.  Boosting ends when the validation weeks gain less than ``validation_tol``, or after
+    ``max_iter`` rounds.  A region with a single target class gets a constant forecast.
     """
     params = params or ForecastParams()
-    train = training_frame(labelled).cache()
+    train = stored(training_frame(labelled), "training-rows")
     if regions is None:
         regions = [r["region"] for r in train.select("region").distinct().orderBy("region").collect()]
-    out = {}
-    for region in regions:
-        part = train.where(F.col("region") == region)
-        classes = [r["target_mood"] for r in part.select("target_mood").distinct().collect()]
-        classes = [m for m in MOODS if m in classes] + sorted(c for c in classes if c not in MOODS)
-        model = RegionModel(region, classes)
-        if len(classes) == 1:
-            model.constant = classes[0]
-        else:
-            for mood in classes:
-                gbt = GBTClassifier(featuresCol="features", labelCol="_y", weightCol="weight",
-                                    maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
-                                    subsamplingRate=params.subsampling_rate,
-                                    featureSubsetStrategy=params.feature_subset, seed=params.seed)
-                model.models[mood] = gbt.fit(part.withColumn("_y", (F.col("target_mood") == mood).cast("double")))
-        out[region] = model
-    train.unpersist()
+    found = train.groupBy("region").agg(F.collect_set("target_mood").alias("moods"), F.max("validation").alias("validated"))
+    out, fits = {}, []
+    for row in found.where(F.col("region").isin(list(regions))).orderBy("region").collect():
+        classes = [m for m in MOODS if m in row["moods"]] + sorted(set(row["moods"]) - set(MOODS))
+        out[row["region"]] = RegionModel(row["region"], classes, constant=classes[0] if len(classes) == 1 else None)
+        fits += [(row["region"], mood, row["validated"]) for mood in classes if len(classes) > 1]
+
+    def fit(task):
+        region, mood, validated = task
+        gbt = GBTClassifier(featuresCol="features", labelCol="_y", weightCol="weight",
+                            maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
+                            subsamplingRate=params.subsampling_rate, validationTol=params.validation_tol,
+                            featureSubsetStrategy=params.feature_subset, seed=params.seed)
+        if validated:
+            gbt.setValidationIndicatorCol("validation")
+        return gbt.fit(parts[region].withColumn("_y", (F.col("target_mood") == mood).cast("double")))
+
+    # A region has one row per week, which is little work for more than one task.
+    parts = {region: train.where(F.col("region") == region).coalesce(1).cache() for region in out}
+
+    with ThreadPool(8) as pool:
+        for (region, mood, _), model in zip(fits, pool.map(fit, fits)):
+            out[region].models[mood] = model
+    for part in parts.values():
+        part.unpersist()
     return out
 
 
@@ -290,13 +305,3 @@ def evaluate_forecaster(labelled: DataFrame, params: ForecastParams | None = Non
                      F.coalesce(F.try_divide(2 * prec * rec, prec + rec), F.lit(0.0)).alias("f1"),
                      F.col("ap").alias("support"))
     return pcs.join(cv_acc, "region", "left").join(train_acc, "region", "left")
-
-
-def models_summary(models: dict) -> list[dict]:
-    """Plain description of fitted models (for logs and snapshots)."""
-    return [{"region": r, "classes": m.classes, "constant": m.constant,
-             "trees": {k: v.getNumTrees for k, v in m.models.items()}} for r, m in models.items()]
-
-
-def describe_models_json(models: dict) -> str:
-    return json.dumps(models_summary(models))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from moodwave.functions.dates import parse_date, parse_instant, sunday_week
 from moodwave.functions.labels import finite
+from moodwave.functions.text import key_form
+from moodwave.operators.picks import first_per_key
+from moodwave.operators.staging import fill_feature_defaults, track_hash
 
 
 def classify_tracks(df: DataFrame) -> DataFrame:
@@ -53,3 +56,21 @@ def social_engagement(posts: DataFrame) -> DataFrame:
         F.try_divide(F.col("score").cast("double"), F.col("score") + 1).alias("engagement"),
         F.to_date(created).alias("post_date"), F.dayofweek(created).alias("weekday"), F.hour(created).alias("hour"),
         F.lit(None).cast("bigint").alias("view_count"), F.lit(None).cast("bigint").alias("like_count"))
+
+
+def music_features(tracks: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The track mart: each track's newest row with filled features, rule-based labels and cluster mood.
+
+    A track is a distinct raw (title, artist), a null artist being one value.  ``labelled`` has one
+    mood per normalised title_key and artist_key.
+    """
+    newest = first_per_key(tracks, ["title", "artist"], [
+        -F.unix_micros(parse_instant("ingested_at")), -F.unix_date(parse_date("week_start")), "rank", "chart_name",
+        F.col("itunes_track_id").isNull(), "itunes_track_id"])
+    keyed = classify_tracks(fill_feature_defaults(newest)).withColumns(
+        {"title_key": key_form("title"), "artist_key": key_form("artist")})
+    return keyed.join(labelled.select("title_key", "artist_key", F.col("mood_archetype").alias("cluster_mood")),
+                      ["title_key", "artist_key"], "left").select(
+        track_hash(F.col("title_key"), F.col("artist_key")).alias("track_id"), F.col("title").alias("track_name"),
+        F.col("artist").alias("artist_name"), "itunes_track_id", F.col("rank").alias("chart_rank"), "tempo", "energy",
+        "valence", "mood", "energy_level", "timbre_profile", "harmonic_character", "cluster_mood")

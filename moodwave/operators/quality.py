@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 class Check:
     table: str
     column: str
-    kind: str  # not_null, unique or accepted_values
+    kind: str  # not_null, unique or accepted
     values: tuple = ()
 
 
@@ -30,7 +30,7 @@ def _failure_count(check: Check) -> F.Column:
     c = F.col(check.column)
     if check.kind == "not_null":
         return F.count_if(c.isNull())
-    if check.kind == "accepted_values":
+    if check.kind == "accepted":
         return F.count_if(c.isNotNull() & ~c.isin(list(check.values)))
     raise ValueError(f"unknown row check {check.kind}")
 
@@ -68,7 +68,7 @@ def run_checks(tables: dict[str, DataFrame], checks) -> DataFrame:
         for c in table_checks:
             if c.kind == "unique":
                 parts.append(_repeated_values(df, c).select(F.inline(F.array(_labelled(df, c)))))
-            elif c.kind not in ("not_null", "accepted_values"):
+            elif c.kind not in ("not_null", "accepted"):
                 raise ValueError(f"unknown check {c.kind}")
     rows = parts[0]
     for part in parts[1:]:

@@ -3,6 +3,8 @@ and catalog linkage.  Each takes (spark, root)."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -387,3 +389,20 @@ SELECT entry_id, itunes_track_id, shared_words, source_words FROM (
   FROM pairs WHERE shared_words * 2 >= source_words)
 WHERE rn = 1
 """
+
+
+def build_chart_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The entries of all four landed chart feeds in one shape; nothing is merged."""
+    feeds = {
+        "itunes_chart": parse_store_chart(spark, root),
+        "lastfm_chart": parse_listener_chart(spark, root),
+        "billboard_chart": extract_chart_page_rows(spark, root).withColumnsRenamed({"week_start": "chart_date"})
+        .withColumn("country", F.lit("US")),
+        "youtube_chart": parse_video_chart(spark, root).withColumnsRenamed({"channel": "artist"}).drop("rank"),
+    }
+    columns = {"title": "string", "artist": "string", "release_date": "string", "genre": "string", "country": "string",
+               "rank": "bigint", "listeners": "bigint", "playcount": "bigint", "chart_date": "string"}
+    parts = [rows.select(F.lit(source).alias("source"), *[
+        (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias("chart_rank" if c == "rank" else c)
+        for c, kind in columns.items()]) for source, rows in feeds.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -104,9 +104,9 @@ def test_stage_chart_history_hash_and_defaults(spark):
 def test_quality_checks_and_gate(spark):
     df = spark.createDataFrame([("a", "euphoric"), ("a", "sad"), (None, None)], "id string, mood string")
     checks = [quality.Check("t", "id", "not_null"), quality.Check("t", "id", "unique"),
-              quality.Check("t", "mood", "accepted_values", ("euphoric",))]
+              quality.Check("t", "mood", "accepted", ("euphoric",))]
     res = {r.check_name: r.failures for r in quality.run_checks({"t": df}, checks).collect()}
-    assert res == {"not_null": 1, "unique": 1, "accepted_values": 1}
+    assert res == {"not_null": 1, "unique": 1, "accepted": 1}
     with pytest.raises(quality.DataQualityError):
         quality.enforce(quality.run_checks({"t": df}, checks))
 
