@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +37,13 @@ def parse_date(c) -> Column:
     return F.try_to_date(_col(c), "yyyy-MM-dd")
 
 
+def within(c, first=None, last=None) -> Column:
+    """Whether a text's instant lies between two bounds, both included; a missing bound is open."""
+    at = parse_instant(c)
+    bounds = [at.isNotNull()] + [at >= as_timestamp(first)] * (first is not None) + [at <= as_timestamp(last)] * (last is not None)
+    return F.coalesce(reduce(and_, bounds), F.lit(False))
+
+
 def monday(c) -> Column:
     """The Monday on or before a date."""
     return F.trunc(_col(c).cast("date"), "week")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from moodwave.operators.forecast import calendar_features, correlation_importance, rank_importance
 from moodwave.schemas import FORECAST_FEATURES
-from moodwave.session import spread
+from moodwave.session import spread, stored
 
 
 @dataclass
@@ -130,30 +130,43 @@ def ensemble_shap(ensemble, x: np.ndarray, n_features: int) -> tuple[np.ndarray,
     return phi, base
 
 
-def feature_attribution(models: dict, labelled: DataFrame, features=FORECAST_FEATURES,
-                        min_signal: float = 1e-6) -> DataFrame:
-    """Mean and mean absolute attribution per (region, mood, feature), densely
-    ranked; the correlation fallback is used when every attribution is tiny."""
-    ensembles = {(r, mood): ensemble_from_model(m) for r, rm in models.items() for mood, m in rm.models.items()}
+def attribution_values(models: dict, labelled: DataFrame, features=FORECAST_FEATURES) -> DataFrame:
+    """Each training row's attribution per mood and feature, with the feature's value.
+
+    ``base_value`` plus a row's attributions of a mood is its ``margin``, the model's score before it
+    becomes a probability.  Regions with one mood have no trees and give no rows.
+    """
+    ensembles = {}
+    for region, fitted in models.items():
+        for mood, model in fitted.models.items():
+            trees = ensemble_from_model(model)
+            ensembles.setdefault(region, []).append((mood, trees, sum(w * tree.expected() for w, tree in trees)))
     names = list(features)
-    rows = calendar_features(labelled).select("region", *[F.col(f).cast("double") for f in names])
+    rows = calendar_features(labelled).select("region", "week_start", *[F.col(f).cast("double") for f in names])
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            values = batch[names].to_numpy(dtype=float)
-            for region, x in zip(batch["region"], values):
-                for (r, mood), ensemble in ensembles.items():
-                    if r != region:
-                        continue
-                    phi, _ = ensemble_shap(ensemble, x, len(names))
-                    out.extend((region, mood, f, float(v)) for f, v in zip(names, phi))
-            yield pd.DataFrame(out, columns=["region", "mood_archetype", "feature", "value"])
-
-    long = spread(rows).mapInPandas(explain, "region string, mood_archetype string, feature string, value double")
-    agg = long.groupBy("region", "mood_archetype", "feature").agg(
-        F.round(F.avg("value"), 6).alias("mean_shap_value"), F.round(F.avg(F.abs("value")), 6).alias("mean_abs_shap"))
-    agg = agg.cache()
-    if agg.where(F.col("mean_abs_shap") >= min_signal).limit(1).count() == 0:
+            for region, week, x in zip(batch["region"], batch["week_start"], batch[names].to_numpy(dtype=float)):
+                for mood, trees, base in ensembles.get(region, []):
+                    phi, _ = ensemble_shap(trees, x, len(names))
+                    margin = sum(w * tree.predict(x) for w, tree in trees)
+                    out.extend((region, week, mood, f, v, float(p), base, margin) for f, v, p in zip(names, x, phi))
+            yield pd.DataFrame(out, columns=columns)
+
+    schema = ("region string, week_start date, mood_archetype string, feature string, feature_value double, "
+              "attribution double, base_value double, margin double")
+    columns = [field.split()[0] for field in schema.split(", ")]
+    return spread(rows).mapInPandas(explain, schema)
+
+
+def feature_attribution(models: dict, labelled: DataFrame, features=FORECAST_FEATURES,
+                        min_signal: float = 1e-6) -> DataFrame:
+    """Mean and mean absolute attribution per (region, mood, feature), densely
+    ranked; the correlation fallback is used when every attribution is tiny."""
+    agg = stored(attribution_values(models, labelled, features).groupBy("region", "mood_archetype", "feature").agg(
+        F.round(F.avg("attribution"), 6).alias("mean_shap_value"),
+        F.round(F.avg(F.abs("attribution")), 6).alias("mean_abs_shap")), "attributions")
+    if agg.where(F.col("mean_abs_shap") >= min_signal).isEmpty():
         return correlation_importance(labelled)
     return rank_importance(agg)

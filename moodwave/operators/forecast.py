@@ -88,11 +88,11 @@ def calendar_features(df: DataFrame, date_col: str = "week_start") -> DataFrame:
     return df.select(
         "*",
         F.sin(two_pi * month / 12).alias("month_sin"), F.cos(two_pi * month / 12).alias("month_cos"),
-        F.sin(two_pi * week / 52).alias("week_sin"), F.cos(two_pi * week / 52).alias("week_cos"),
+        F.sin(two_pi * week / 52).alias("week_of_yr_sin"), F.cos(two_pi * week / 52).alias("week_of_yr_cos"),
         F.floor((month % 12) / 3).cast("double").alias("season"),
         month.isin(11, 12).cast("double").alias("is_holiday_season"),
         month.isin(6, 7, 8).cast("double").alias("is_summer"),
-        ((month == 1) & (F.dayofmonth(d) <= 15)).cast("double").alias("is_new_year"))
+        ((month == 1) & (F.dayofmonth(d) <= 15)).cast("double").alias("is_new_year_period"))
 
 
 # ---------------------------------------------------------------- correlation fallback

@@ -9,7 +9,7 @@ from moodwave.functions.dates import parse_date, parse_instant, sunday_week
 from moodwave.functions.labels import finite
 from moodwave.functions.text import key_form
 from moodwave.operators.picks import first_per_key
-from moodwave.operators.staging import fill_feature_defaults, track_hash
+from moodwave.operators.staging import fill_feature_defaults, track_hash, valence_mood
 
 
 def classify_tracks(df: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def classify_tracks(df: DataFrame) -> DataFrame:
     A comparison with null is false, so missing inputs (null or NaN) fall to
     the last case.
     """
-    v, e, t = finite("valence"), finite("energy"), finite("tempo")
+    v, e, t = F.col("valence"), finite("energy"), finite("tempo")
     m1, m2, hp = finite("mfcc_1"), finite("mfcc_2"), finite("harmonic_percussive_ratio")
 
     def case(*pairs, default):
@@ -30,7 +30,7 @@ def classify_tracks(df: DataFrame) -> DataFrame:
 
     return df.select(
         "*",
-        case((v >= 0.6, "happy"), (v <= 0.4, "sad"), default="neutral").alias("mood"),
+        valence_mood(v).alias("mood"),
         case(((e >= 0.6) & (t >= 120), "high_energy"), ((e <= 0.4) & (t <= 100), "low_energy"),
              default="medium_energy").alias("energy_level"),
         case(((m1 > 0) & (m2 > 0), "bright"), ((m1 < 0) & (m2 < 0), "dark"), default="balanced").alias("timbre_profile"),

@@ -99,4 +99,36 @@ def stage_article_emotions(raw: DataFrame, as_of) -> DataFrame:
 def stage_weekly(raw: DataFrame, as_of, count_col: str) -> DataFrame:
     """Weekly rows with a week and a positive count (weekly emotions and moods)."""
     kept = raw.where(F.col("week_start").isNotNull() & (F.col(count_col) > 0))
+    return kept.withColumnRenamed("chart_name", "chart_source").withColumn("loaded_at", as_timestamp(as_of))
+
+
+def stage_articles(raw: DataFrame, as_of) -> DataFrame:
+    return raw.withColumn("published_at", parse_instant("published_at")).withColumn("loaded_at", as_timestamp(as_of))
+
+
+def stage_tracks(history: DataFrame, as_of) -> DataFrame:
+    """The newest row of each raw (title, artist), a null artist being one value, with filled features."""
+    newest = first_per_key(history, ["title", "artist"], [parse_instant("ingested_at"), "week_start", -F.col("rank")], latest=True)
+    track = track_hash(key_form("title"), key_form("artist")).alias("track_id")
+    return fill_feature_defaults(newest).select(track, "*", as_timestamp(as_of).alias("loaded_at"))
+
+
+def valence_mood(valence) -> F.Column:
+    """``happy`` from 0.6 on, ``sad`` up to 0.4, else ``neutral``, also where valence is missing."""
+    v = finite(valence)
+    return F.when(v >= 0.6, "happy").when(v <= 0.4, "sad").otherwise("neutral")
+
+
+def stage_clusters(clusters: DataFrame, as_of) -> DataFrame:
+    """Clustered chart rows with a title and a mood, and a plain mood by valence beside it."""
+    kept = clusters.where(F.col("title").isNotNull() & F.col("mood_archetype").isNotNull())
+    return (kept.withColumnsRenamed({"chart_name": "chart_source", "rank": "chart_rank"})
+            .withColumn("valence_mood", valence_mood("valence")).withColumn("loaded_at", as_timestamp(as_of)))
+
+
+def stage_present(raw: DataFrame, as_of, *required: str) -> DataFrame:
+    """Rows that have all ``required`` columns; a ``rank`` of features becomes ``importance_rank``."""
+    kept = raw.dropna(subset=list(required)) if required else raw
+    if "feature" in raw.columns:
+        kept = kept.withColumnRenamed("rank", "importance_rank")
     return kept.withColumn("loaded_at", as_timestamp(as_of))

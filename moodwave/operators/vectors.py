@@ -18,6 +18,7 @@ from moodwave.operators.history import complete_features
 from moodwave.operators.picks import first_per_key
 from moodwave.operators.staging import track_hash
 from moodwave.schemas import FEATURES, MOODS
+from moodwave.session import stored
 
 
 # ---------------------------------------------------------------- scaling
@@ -97,7 +98,8 @@ def _ordered_moods(vectors: DataFrame, moods=MOODS) -> Column:
     ordered = [m for m in moods if m in found] + sorted(m for m in found if m not in moods)
     return F.array(*[F.struct(F.lit(m).alias("mood_archetype"),
                               F.array(*[F.lit(float(v)) for v in found[m]]).alias("centroid"))
-                     for m in ordered if found[m] is not None])
+                     for m in ordered if found[m] is not None]).cast(
+        "array<struct<mood_archetype:string,centroid:array<double>>>")
 
 
 def assign_nearest_mood(unlabelled: DataFrame, labelled: DataFrame, vec: str = "vector", moods=MOODS) -> DataFrame:
@@ -147,14 +149,15 @@ def label_history(history: DataFrame, clusters: DataFrame) -> DataFrame:
     row per track key: the latest week, then lowest rank, then chart name.
 
     ``clusters`` carries title, artist, week_start, chart_name, rank and
-    mood_archetype.  Labelled keys are semi-joined (no fan-out), the choice
-    is one window per track key, and the mood is the cluster label at the
-    chosen row's (week, chart, rank).
+    mood_archetype, and may carry itunes_track_id.  Labelled keys are semi-joined (no
+    fan-out).  The mood is the chosen row's own label; a row without one takes mood and
+    catalog id from the first labelled row of its track and week.
     """
     keyed = history.where(F.col("tempo").isNotNull()).withColumn("title_key", key_form("title")) \
         .withColumn("artist_key", key_form("artist"))
+    linked = "itunes_track_id" in clusters.columns
     labels = clusters.select(key_form("title").alias("title_key"), key_form("artist").alias("artist_key"),
-                             "week_start", "chart_name", "rank", "mood_archetype")
+                             "week_start", "chart_name", "rank", "mood_archetype", *["itunes_track_id"] * linked)
     marked = keyed.join(labels.select("title_key", "artist_key", "week_start").distinct(),
                         ["title_key", "artist_key", "week_start"], "left_semi")
     # Latest week per track (an aggregate, reduced per task before the shuffle),
@@ -166,9 +169,15 @@ def label_history(history: DataFrame, clusters: DataFrame) -> DataFrame:
     at_latest = marked.join(latest, [*key, "week_start"], "left_semi")
     chosen = first_per_key(at_latest, key, ["rank", "chart_name", F.col("itunes_track_id").isNull(),
                                            "itunes_track_id"])
-    mood = labels.groupBy("title_key", "artist_key", "week_start", "chart_name", "rank").agg(
-        F.min("mood_archetype").alias("mood_archetype"))
-    return chosen.join(mood, ["title_key", "artist_key", "week_start", "chart_name", "rank"], "left")
+    at = [*key, "week_start", "chart_name", "rank", *["itunes_track_id"] * linked]
+    own = labels.groupBy(*at).agg(F.min("mood_archetype").alias("_own"))
+    order = F.struct("rank", "chart_name", *["itunes_track_id"] * linked, "mood_archetype")
+    first = labels.groupBy(*key, "week_start").agg(F.min(order).alias("_first"))
+    out = chosen.join(own, at, "left").join(first, [*key, "week_start"])
+    if linked:
+        out = out.withColumn("itunes_track_id", F.when(F.col("_own").isNull(), F.col("_first.itunes_track_id"))
+                             .otherwise(F.col("itunes_track_id")))
+    return out.withColumn("mood_archetype", F.coalesce("_own", "_first.mood_archetype")).drop("_own", "_first")
 
 
 # ---------------------------------------------------------------- vector index
@@ -209,6 +218,31 @@ def upsert(index: DataFrame | None, rows: DataFrame, key: str = "id") -> DataFra
     return kept.unionByName(rows)
 
 
+def split_current(history: DataFrame, features=FEATURES) -> tuple[DataFrame, DataFrame]:
+    """The current tracks (complete rows with an artist in the greatest week number), and all other rows."""
+    newest = history.select(F.max("week_number")).scalar()
+    current = F.coalesce((F.col("week_number") == newest) & F.col("artist").isNotNull() & complete_features(features), F.lit(False))
+    return history.where(current), history.where(~current)
+
+
+def refreshed_index(current: DataFrame, labelled: DataFrame, features=FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Index rows of the labelled history and the current tracks, and the scaler fitted on both.
+
+    A current track gets the mood of the nearest centroid of the labelled rows, ``unknown`` if there are
+    none, and replaces the same track's row of the history.  ``labelled`` comes from ``labelled_positions``.
+    """
+    columns = ["title", "artist", "chart_name", "rank", "itunes_track_id", *features]
+    scaler = stored(fit_scaler(labelled.select(*columns).unionByName(current.select(*columns)), features), "scaler")
+    params = scaler_values(scaler)
+    known = standardize(labelled.select(*columns, "mood_archetype"), params, features, out="values")
+    fresh = assign_nearest_mood(standardize(current.select(*columns), params, features, out="values"), known, "values")
+    rows = known.withColumn("is_current", F.lit(False)).unionByName(fresh.drop("similarity").withColumn("is_current", F.lit(True)))
+    rows = rows.withColumn("id", track_hash(key_form("title"), key_form("artist"))).withColumn(
+        "mood_archetype", F.coalesce("mood_archetype", F.lit("unknown")))
+    best = first_per_key(rows, ["id"], [~F.col("is_current"), "rank", "chart_name", F.col("itunes_track_id").isNull(), "itunes_track_id"])
+    return best.select("id", "values", "title", "artist", "mood_archetype", "chart_name", "is_current"), scaler
+
+
 # ---------------------------------------------------------------- similarity search
 
 def similar_tracks(index: DataFrame, queries: DataFrame, k: int = 10, min_hits: int = 3,

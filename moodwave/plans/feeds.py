@@ -3,6 +3,7 @@ and catalog linkage.  Each takes (spark, root)."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from moodwave.operators import linkage
 from moodwave.operators.news import new_history_rows, tag_topic
 from moodwave.operators.picks import first_per_key
 from moodwave.schemas import TOPIC_KEYWORDS
-from moodwave.sources import pages, payloads
+from moodwave.session import scratch_path
+from moodwave.sources import landing, pages, payloads, store
 from moodwave.sources.tables import read_table
 
 
@@ -391,6 +393,19 @@ WHERE rn = 1
 """
 
 
+def land_feed_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Land the daily chart batches as JSON lines, load the latest into its table, and return all that landed."""
+    feed = read_table(spark, root, "chart_feed")
+    folder = scratch_path(spark, f"landed-feeds-{uuid.uuid4().hex}")
+    landing.land_batches(feed, f"{folder}/landed", "source", "chart_date")
+    latest = store.write_version(landing.read_latest_day(spark, f"{folder}/landed", feed.schema), f"{folder}/current")
+    last = spark.read.parquet(latest).select(F.max("chart_date")).scalar()
+    return landing.read_landed(spark, f"{folder}/landed", feed.schema).withColumn("is_latest", F.col("chart_date") == last)
+
+
+LANDED_FEEDS_SQL = "SELECT *, chart_date = (SELECT max(chart_date) FROM chart_feed) AS is_latest FROM chart_feed"
+
+
 def build_chart_feed(spark: SparkSession, root: str) -> DataFrame:
     """The entries of all four landed chart feeds in one shape; nothing is merged."""
     feeds = {

@@ -79,8 +79,8 @@ INTEGER_FEATURES = ["key", "mode", "time_signature"]
 
 # Calendar inputs of the forecaster.
 CALENDAR_FEATURES = [
-    "month_sin", "month_cos", "week_sin", "week_cos",
-    "season", "is_holiday_season", "is_summer", "is_new_year",
+    "month_sin", "month_cos", "week_of_yr_sin", "week_of_yr_cos",
+    "season", "is_holiday_season", "is_summer", "is_new_year_period",
 ]
 # Inputs of the next-week mood forecaster: signals, shares, calendar.
 FORECAST_FEATURES = SIGNALS + SHARES + CALENDAR_FEATURES

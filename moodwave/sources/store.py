@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match a pattern, in order."""
+    p, fs = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isDirectory())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
@@ -60,10 +66,17 @@ def write_version(df: DataFrame, root: str) -> str:
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet table, creating it when absent."""
+    """Append rows to a Parquet table, creating it when absent.
+
+    Rows may have columns that the table lacks; ``read_widened`` then gives nulls for older rows."""
     df.write.mode("append").parquet(path)
 
 
+def read_widened(spark: SparkSession, path: str) -> DataFrame:
+    """A table whose later parts have more columns than its earlier ones."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a table that the plan of ``df`` does not read."""
     df.write.mode("overwrite").parquet(path)
