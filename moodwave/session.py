@@ -77,13 +77,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(df, *cols):
-    """Repartition rows that feed a CPU-heavy Python stage over every core.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files to all cores, for a CPU-heavy Python stage.
 
-    Adaptive execution merges small shuffle partitions by byte size, which can
-    put a few megabytes of string pairs -- minutes of Python work -- into one
-    task.  A repartition with an explicit count (at least the cluster's
-    default parallelism) is not merged, so the work spreads over all cores.
+    A table of at least as many files as the cluster has cores is read in parallel as it is, and
+    its rows are not shuffled.
     """
-    n = max(df.sparkSession.sparkContext.defaultParallelism * 2, 2)
-    return df.repartition(n, *cols) if cols else df.repartition(n)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if len(df.inputFiles()) >= cores else df.repartition(cores * 2)

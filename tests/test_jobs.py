@@ -2,11 +2,16 @@
 
 import datetime as dt
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from moodwave.operators import describe, emotions, serving
-from moodwave.plans import daily
+from moodwave.operators import describe, emotions, quality, serving, vectors
+from moodwave.plans import daily, daily_run, jobs
+from moodwave.schemas import FEATURES
+from moodwave.sources import landing, store
 
 CATALOG = ("itunes_track_id long, title string, artist string, album string, preview_url string, duration_ms long, "
            "release_date string, genre string, search_term string, hit_rank long")
@@ -55,3 +60,42 @@ def test_filter_values_are_plain_text(spark):
                                  "region string, emotion string, mood_archetype string, pearson_r double, direction string, significant boolean")
     assert serving.query_correlation(rows, "x' OR '1'='1").count() == 1
     assert serving.query_correlation(rows, "' OR 1=1").count() == 0 and serving.query_correlation(rows, "all").count() == 2
+
+
+def test_landed_batches_come_back_unchanged(spark, tmp_path):
+    rows = [("a", "2024-01-01", ' "x"\nÉ\t', None), ("a", "2024-01-02", "", 2.5), ("b c/d", "2024-01-02", None, 0.1)]
+    batch = spark.createDataFrame(rows, "feed_name string, date string, text string, number double")
+    with pytest.raises(FileNotFoundError):
+        landing.read_latest_day(spark, f"{tmp_path}/landed", batch.schema)
+    for _ in range(2):
+        landing.land_batches(batch, f"{tmp_path}/landed", "feed_name", "date")
+    assert sorted(map(str, landing.read_landed(spark, f"{tmp_path}/landed", batch.schema).collect())) == sorted(map(str, batch.collect()))
+    assert {r.feed_name for r in landing.read_latest_day(spark, f"{tmp_path}/landed", batch.schema).collect()} == {"a", "b c/d"}
+
+
+def test_failed_checks_end_the_daily_run(spark, data_dir, tmp_path):
+    table = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+    landed = {"posts": table("forum_posts"), "videos": table("video_stats"), "hot100": table("hot100_entries"),
+              "predictions": table("forecast_log"), "generation_log": table("generation_log"),
+              "chart_history": table("chart_history"), "news_history": table("news_history")}
+    with pytest.raises(quality.DataQualityError):
+        daily_run.run_stages(spark, landed, None, dt.date(2025, 1, 1), str(tmp_path))
+    assert os.listdir(tmp_path) == ["quality_checks"]
+
+
+def test_current_tracks_replace_their_history(spark, tmp_path):
+    def row(week, title, artist, tempo, track):
+        return (week, f"2024-01-0{week}", "C", week, title, artist, track, *[None if tempo is None else float(tempo + i % 2) for i in range(len(FEATURES))])
+
+    schema = "week_number long, week_start string, chart_name string, rank long, title string, artist string, itunes_track_id long, "
+    history = spark.createDataFrame([
+        row(1, "Fast", "A", 9, 1), row(1, "Slow", "B", 1, 2), row(2, "fast ", "A", 8, 1), row(2, "New", "C", 2, None),
+        row(2, "Bare", "D", None, 4), row(2, "Lost", None, 5, 5)], schema + ", ".join(f"{f} double" for f in FEATURES))
+    clusters = history.where("week_number = 1").withColumn("mood_archetype", F.when(F.col("title") == "Fast", "euphoric").otherwise("peaceful"))
+    for _ in range(2):
+        found = jobs.refresh_index(spark, str(tmp_path), history, clusters).collect()
+        assert {(r.title, r.mood_archetype, r.is_current) for r in found} == {
+            ("fast ", "euphoric", True), ("Slow", "peaceful", False), ("New", "peaceful", True)} and len(found) == 3
+    assert len(store.read_current(spark, f"{tmp_path}/scaler").first()["mean"]) == len(FEATURES)
+    rows, _ = vectors.refreshed_index(history.where("title = 'New'"), clusters.limit(0))
+    assert [r.mood_archetype for r in rows.collect()] == ["unknown"]
