@@ -26,6 +26,7 @@ CASES = [
     (feeds.tag_news_topic, feeds.TOPIC_TAG_SQL, False),
     (feeds.match_diagnostics, feeds.MATCH_DIAGNOSTICS_SQL, False),
     (feeds.match_catalog_exact, feeds.EXACT_MATCH_SQL, False),
+    (feeds.land_feed_snapshots, feeds.LANDED_FEEDS_SQL, False),
     (feeds.match_by_tokens, feeds.TOKEN_MATCH_SQL, False),
     (tables.stage_hot100, tables.STAGED_HOT100_SQL, False),
     (tables.stage_forum_posts, tables.STAGED_FORUM_POSTS_SQL, False),
