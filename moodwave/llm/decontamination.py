@@ -1,8 +1,10 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Rare word n-grams of each item are the seeds.  A document that holds a seed is
-aligned with the item around that place by the Smith-Waterman algorithm, which scores
-copies with changed, added or missing words.  Rarity is counted over all documents.
+A copy is found by the Smith-Waterman algorithm, which scores changed, added and missing
+words.  Only places where the score can reach its limit are aligned: an alignment with
+few enough errors shares a known number of word pairs with the item.  The rarer pairs of
+each item are its seeds.  The most frequent ones are left out, but never so many that a
+copy could do without the seeds.  Rarity is counted over all documents.
 
 The benchmark is the query set: it is taken in blocks of bounded size, each of
 which scans all documents without a shuffle of their text.
@@ -11,8 +13,8 @@ which scans all documents without a shuffle of their text.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from math import ceil
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,27 +23,35 @@ from pyspark.sql import functions as F
 from moodwave.llm.text import WORDS_ONLY
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Items of so few words count only in full.
+SHORT = 3
 #: Bytes of benchmark text that one scan of the documents looks for.
 BLOCK_BYTES = 32 << 20
 
 
-def fold(text: bytes) -> str:
-    """Words in lower case with one space between and around them, one character a byte."""
-    return (b" %s " % b" ".join(text.translate(WORDS_ONLY).split())).decode("latin-1")
+def words_of(text: bytes) -> list[bytes]:
+    return text.translate(WORDS_ONLY).split()
 
 
-def grams(item: str, n: int) -> list[str]:
-    """The n-grams of a folded item in order; an item with fewer words is one gram."""
-    words = item.split()
-    return [f" {' '.join(words[i:i + n])} " for i in range(max(len(words) - n, 0) + 1)] if words else []
+def numbered(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """The words' numbers, 0 for words that no item holds."""
+    return np.fromiter((numbers.get(w, 0) for w in words), np.int64, len(words))
 
 
-def automaton(patterns) -> ahocorasick.Automaton:
-    found = ahocorasick.Automaton()
-    for p in patterns:
-        found.add_word(p, p)
-    found.make_automaton()
-    return found
+def grams(row: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and codes of the single words, then of the word pairs, of a text of numbered words."""
+    after = np.append(row[1:], 0)
+    single = np.nonzero(row)[0]
+    pair = single[after[single] > 0]
+    return np.concatenate([single, pair]), np.concatenate([row[single] * base, row[pair] * base + after[pair]])
+
+
+def listed(row: np.ndarray, codes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the grams that the sorted ``codes`` list, and their indexes there."""
+    places, own = grams(row, base)
+    at = np.searchsorted(codes, own).clip(max=len(codes) - 1)
+    same = codes[at] == own
+    return places[same], at[same]
 
 
 def align(item: list[str], passage: list[str]) -> int:
@@ -58,78 +68,114 @@ def align(item: list[str], passage: list[str]) -> int:
     return best
 
 
-def gram_counts(texts: DataFrame, wanted: set[str]) -> dict[str, int]:
-    """Number of documents that hold each wanted n-gram."""
+def least_score(length: int, min_score: float) -> int:
+    """Alignment score from which on a passage is a copy of an item of ``length`` words."""
+    return MATCH * length if length <= SHORT else max(ceil(min_score * MATCH * length - 1e-9), 1)
+
+
+def shared_grams(item: np.ndarray, least: int, base: int) -> tuple[Counter, int]:
+    """An item's grams with their numbers of places, and the places that every copy keeps.
+
+    A copy with m matches and e errors scores 2m - e, and its matches lie in e + 1 runs at
+    most.  So it keeps m - e - 1 word pairs or more, which is at least its score - length - 1.
+    Where that is nothing, single words are taken: half the score of them match.
+    """
+    places, codes = grams(item, base)
+    kept = least - len(item) - 1
+    if kept > 0:
+        return Counter(codes[len(item):].tolist()), kept
+    return Counter(codes[:len(item)].tolist()), -(-least // MATCH)
+
+
+def gram_counts(texts: DataFrame, wanted: np.ndarray, numbers: dict[bytes, int]) -> dict[int, int]:
+    """Number of documents that hold each wanted gram."""
+    base = len(numbers) + 1
+
     def count(batches):
-        search, seen = automaton(wanted), Counter()
+        seen = np.zeros(len(wanted), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                seen.update({g for _, g in search.iter(fold(text))})
-        yield pd.DataFrame(list(seen.items()), columns=["gram", "n"])
+                seen[np.unique(listed(numbered(words_of(text), numbers), wanted, base)[1])] += 1
+        held = np.nonzero(seen)[0]
+        yield pd.DataFrame({"gram": wanted[held], "n": seen[held]})
 
-    rows = texts.select("text").mapInPandas(count, "gram string, n long")
+    rows = texts.select("text").mapInPandas(count, "gram long, n long")
     return {r.gram: r.n for r in rows.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
 
 
-def rare_seeds(items: dict[int, str], counts: dict[str, int], n: int) -> dict[str, list[int]]:
-    """Each item's rarer half of n-grams (ties included), with the items that they point to."""
-    seeds = defaultdict(list)
-    for item_id, text in items.items():
-        own = set(grams(text, n))
-        if own:
-            middle = sorted(counts.get(g, 0) for g in own)[(len(own) - 1) // 2]
-            for g in own:
-                if counts.get(g, 0) <= middle:
-                    seeds[g].append(item_id)
-    return dict(seeds)
+def rare_seeds(own: Counter, kept: int, counts: dict[int, int]) -> tuple[list[int], int]:
+    """An item's grams without the most frequent ones, and the places of them that every copy keeps.
+
+    Half of the places that a copy keeps beyond the first are given up: more would leave single
+    hits, which chance brings about, and fewer would leave frequent grams.
+    """
+    seeds, spare = sorted(own, key=lambda g: (counts.get(g, 0), g)), (kept - 1) // 2
+    while own[seeds[-1]] <= spare:
+        places = own[seeds.pop()]
+        spare, kept = spare - places, kept - places
+    return seeds, kept
 
 
-def passages(hits: list[int], reach: int, length: int):
-    """Stretches of a text within ``reach`` of a hit, joined where they overlap."""
+def passages(hits: list[int], kept: int, span: int, length: int):
+    """Stretches that hold all runs of ``span`` words with ``kept`` hits, joined where they overlap."""
     start = end = None
-    for at in hits:
-        if end is not None and at - reach <= end:
-            end = at + reach
+    for first, last in zip(hits, hits[kept - 1:]):
+        if last - first >= span:
             continue
-        if end is not None:
-            yield max(start, 0), min(end, length)
-        start, end = at - reach, at + reach
-    yield max(start, 0), min(end, length)
+        if end is None or last + 1 - span > end:
+            if end is not None:
+                yield start, end
+            start = max(last + 1 - span, 0)
+        end = min(first + span, length)
+    if end is not None:
+        yield start, end
 
 
-def search_block(texts: DataFrame, items: dict[int, str], n: int, min_score: float) -> DataFrame:
-    seeds = rare_seeds(items, gram_counts(texts, {g for t in items.values() for g in grams(t, n)}), n)
+def search_block(texts: DataFrame, items: dict[int, list[bytes]], min_score: float) -> DataFrame:
+    schema = "doc_id long, item_id long, score double, seed_hits long, passage string"
+    if not items:
+        return texts.sparkSession.createDataFrame([], schema)
+    numbers = {w: i for i, w in enumerate(dict.fromkeys(w for words in items.values() for w in words), 1)}
+    base = len(numbers) + 1
+    rows = {i: numbered(words, numbers) for i, words in items.items()}
+    least = {i: least_score(len(row), min_score) for i, row in rows.items()}
+    own = {i: shared_grams(row, least[i], base) for i, row in rows.items()}
+    counts = gram_counts(texts, np.array(sorted({g for found, _ in own.values() for g in found})), numbers)
+    kept, pointing = {}, defaultdict(list)
+    for i, (found, places) in own.items():
+        seeds, kept[i] = rare_seeds(found, places, counts)
+        for g in seeds:
+            pointing[g].append(i)
+    codes = np.array(sorted(pointing))
+    targets = [pointing[g] for g in codes.tolist()]
 
     def run(batches):
-        search, words = automaton(seeds), {i: t.split() for i, t in items.items()}
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                text, hits = fold(text), defaultdict(list)
-                for at, gram in search.iter(text):
-                    for i in seeds[gram]:
+                words, hits = words_of(text), defaultdict(list)
+                row = numbered(words, numbers)
+                for at, seed in zip(*map(np.ndarray.tolist, listed(row, codes, base))):
+                    for i in targets[seed]:
                         hits[i].append(at)
                 for i, at in hits.items():
-                    reach = len(items[i]) * 5 // 4
-                    scored = [(align(words[i], text[a:b].split()), text[a:b])
-                              for a, b in passages(at, reach, len(text))]
-                    score, passage = max(scored)
-                    score /= MATCH * len(words[i])
-                    if score >= min_score:
-                        found.append((doc_id, i, score, len(at), passage.strip().encode("latin-1").decode(errors="ignore")))
+                    # A copy's words are its matches and at most as many others as its score allows errors.
+                    span = (MATCH + 1) * len(rows[i]) - least[i]
+                    scored = [(align(rows[i].tolist(), row[a:b].tolist()), a, b) for a, b in passages(at, kept[i], span, len(row))]
+                    score, a, b = max(scored, default=(0, 0, 0))
+                    if score >= least[i]:
+                        found.append((doc_id, i, score / (MATCH * len(rows[i])), len(at), b" ".join(words[a:b]).decode(errors="ignore")))
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "score", "seed_hits", "passage"])
 
-    schema = "doc_id long, item_id long, score double, seed_hits long, passage string"
-    if not seeds:
-        return texts.sparkSession.createDataFrame([], schema)
     return texts.mapInPandas(run, schema)
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, min_score: float = 0.6) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6) -> DataFrame:
     """One row per document and benchmark item that it holds in full or in edited form.
 
-    ``score`` is the alignment score as a share of a perfect copy's (1.0);
-    ``seed_hits`` counts the rare n-grams found and ``passage`` holds the words around
+    ``score`` is the alignment score as a share of a perfect copy's (1.0), and every
+    document that reaches ``min_score`` is found; items of up to three words count only in full.
+    ``seed_hits`` counts the rare word pairs found and ``passage`` holds the words around
     them.  Documents or items with null ids stay distinct rows; null texts and
     texts without words match nothing.  Of items with a repeated id, the greatest text counts.
     """
@@ -141,6 +187,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, min_score
     result = None
     for k in range(blocks):
         rows = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).select("item_id", lower).collect()
-        found = search_block(texts, {r.item_id: fold(bytes(r.text)) for r in rows}, n, min_score)
+        items = {r.item_id: words for r in rows if (words := words_of(bytes(r.text)))}
+        found = search_block(texts, items, min_score)
         result = found if result is None else result.unionByName(found)
     return result

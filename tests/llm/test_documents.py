@@ -105,6 +105,20 @@ def test_benchmark_leaks(spark):
     assert all((r.score == 1) == (r.item_id != 3) for r in found)
 
 
+def test_every_edited_copy_that_scores_enough_is_found(spark):
+    items = [prose(200 + i, n, 3000).split() for i, n in enumerate([3, 4, 5, 7, 12, 20, 40, 100])]
+    edits = [lambda w: w, *(lambda w, k=k: edited(" ".join(w), k).split() for k in (3, 4, 5)),
+             lambda w: [x for i, a in enumerate(w) for x in ([a, f"added{i}"] if i % 2 else [a])],
+             lambda w: [a for i, a in enumerate(w) if i % 4]]
+    texts = [" ".join(prose(i, 60, 3000).split() + edit(w) + prose(50 + i, 60, 3000).split()) for i, w in enumerate(items) for edit in edits]
+    found = decontamination.benchmark_leaks(
+        documents(spark, texts), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")).collect()
+    scores = {(d, i): decontamination.align(w, t.split()) / (2 * len(w)) for d, t in enumerate(texts) for i, w in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.score for r in found} == {
+        (d, i): s for (d, i), s in scores.items() if s >= (0.6 if len(items[i]) > 3 else 1)}
+    assert all(scores[len(edits) * i + k, i] >= 0.6 for i in (5, 6, 7) for k in (0, 2, 3, 4))
+
+
 def test_alignment_scores():
     assert decontamination.align(list("abcde"), list("xxabcdexx")) == 10
     assert decontamination.align(list("abcde"), list("abxcde")) == 9
