@@ -1,5 +1,6 @@
 """Operators on documents against brute-force versions.  All texts are made up for the tests."""
 
+import math
 import random
 from hashlib import sha256
 from itertools import combinations
@@ -200,6 +201,16 @@ def test_word_order_raises_the_likelihood(spark):
     assert [rows[2010 + i].per_word for i in range(4)] == [None] * 4 and rows[2010].log_likelihood == 0
 
 
+def test_rare_words_count_by_their_own_frequency(spark):
+    common = [f"{a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd"] * 40
+    random.Random(2).shuffle(common)
+    texts = [" ".join(common[i:i + 100]) for i in range(0, len(common), 100)] + ["mabcm " * 29]
+    pair = ["aku bku mabcm cku dku", "aku bku mzqxm cku dku"]
+    known, unknown = sorted((r for r in masked_lm.score_documents(documents(spark, texts + pair)).collect() if r.doc_id > len(texts) - 1),
+                            key=lambda r: r.doc_id)
+    assert known.log_likelihood - unknown.log_likelihood == pytest.approx(math.log(30))
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
