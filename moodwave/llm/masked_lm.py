@@ -193,6 +193,15 @@ def windows(texts) -> tuple[np.ndarray, np.ndarray]:
     return classes[at], np.stack([classes[at + o] for o in WINDOW], axis=1)
 
 
+def masked_words(turn: int, n: int):
+    """Places of the words that a round predicts, in batches; over all rounds each of n words comes once."""
+    for offset in range(turn, MASK, ROUNDS):
+        masked = np.arange(offset, n, MASK)
+        np.random.default_rng(offset).shuffle(masked)
+        for i in range(0, len(masked), BATCH):
+            yield masked[i:i + BATCH]
+
+
 def train(texts: DataFrame) -> WindowNetwork:
     """Fit the network to the ``classes`` of all texts in ``ROUNDS`` rounds of local steps and averaging."""
     network = WindowNetwork.untrained()
@@ -204,10 +213,7 @@ def train(texts: DataFrame) -> WindowNetwork:
             squares = {k: np.full(v.shape, 1e-6, np.float32) for k, v in own.w.items()}
             for batch in batches:
                 target, around = windows(batch["classes"])
-                masked = np.arange(turn, len(target), MASK)
-                np.random.default_rng(turn).shuffle(masked)
-                for i in range(0, len(masked), BATCH):
-                    some = masked[i:i + BATCH]
+                for some in masked_words(turn, len(target)):
                     for k, g in own.gradients(around[some], target[some]).items():
                         squares[k] += g * g
                         own.w[k] -= RATE * g / np.sqrt(squares[k])

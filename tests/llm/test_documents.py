@@ -201,6 +201,11 @@ def test_word_order_raises_the_likelihood(spark):
     assert [rows[2010 + i].per_word for i in range(4)] == [None] * 4 and rows[2010].log_likelihood == 0
 
 
+def test_training_predicts_every_word_once():
+    places = [i for turn in range(masked_lm.ROUNDS) for some in masked_lm.masked_words(turn, 5003) for i in some]
+    assert sorted(places) == list(range(5003))
+
+
 def test_rare_words_count_by_their_own_frequency(spark):
     common = [f"{a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd"] * 40
     random.Random(2).shuffle(common)
