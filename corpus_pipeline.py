@@ -14,25 +14,48 @@ from moodwave.session import stored
 from moodwave.sources.tables import read_table
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """The documents with a key of their text as id, so that null and repeated ids get a decision per text."""
+    return docs.withColumn("doc_id", F.xxhash64("text"))
+
+
+def without_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose text key is not among the ids of ``keys``."""
+    return docs.join(keys.select(F.col("doc_id").alias("text_key")), F.xxhash64("text") == F.col("text_key"), "left_anti")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without a letter."""
-    found = languages.identify_languages(docs, languages.train_language_model(docs))
-    unknown = stored(found.where(F.col("lang_pred") == languages.UNKNOWN).select("doc_id"), "unknown-languages")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    found = languages.identify_languages(by_text(docs), languages.train_language_model(docs))
+    unknown = found.where(F.col("lang_pred") == languages.UNKNOWN).select("doc_id").distinct()
+    return without_texts(docs, stored(unknown, "unknown-languages"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    found = near_duplicates.near_duplicates(docs, words=4, max_bits=4)
-    copies = stored(found.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each near-duplicate component: the one with the smallest id, null last.
+
+    Of rows that share this id, one text and one row of it stay.
+    """
+    found = near_duplicates.near_duplicates(by_text(docs), words=4, max_bits=4)
+    component = found.select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key")).groupBy("doc_id", "text_key").count()
+    members = stored(rows.join(component, "text_key"), "near-duplicates")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = members.groupBy("component_id").agg(F.min_by(F.struct("doc_id", "text_key", "count"), order).alias("first")).select("first.*")
+    first = stored(first, "first-of-components")
+
+    def among(rows: DataFrame) -> DataFrame:
+        rows = rows.select(F.col("doc_id").alias("first_id"), "text_key")
+        return docs.join(rows, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_key")), "left_semi")
+
+    repeated = among(first.where("count > 1")).groupBy("doc_id", F.xxhash64("text")).agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return among(first.where("count = 1")).unionByName(repeated.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exact or edited."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    leaked = stored(leaks.select("doc_id").distinct(), "benchmark-leaks")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.benchmark_leaks(by_text(docs), read_table(spark, sf_dir, "benchmark"))
+    return without_texts(docs, stored(leaks.select("doc_id").distinct(), "benchmark-leaks"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,15 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert kept == [set(range(23)), set(range(23)) - {21}, set(range(21))]
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in final} <= set(range(21)) and len({(r.shard, r.slot) for r in final}) == len(final)
+
+
+def test_null_and_repeated_ids_are_decided_by_text(spark, tmp_path):
+    draw = random.Random(5)
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    item, a, b, c, d = text(30), *(text(100) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, "..."), (None, "..."), (None, None), (None, f"{text(50)} {item}"), (3, d)]
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(((r.doc_id or 0, r.text) for r in docs.collect())) == sorted([(1, a), (0, b), (2, c), (3, d)])
