@@ -37,6 +37,8 @@ PREFIX = 8
 BEFORE = WINDOW - PREFIX
 #: Different surroundings of one prefix that are sorted together.
 CROWD = 100_000
+#: Stands for the first document where there is no window: no document comes after it.
+NO_WINDOW = np.iinfo(np.int64).max
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -111,7 +113,7 @@ def tree(side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_documents(words: list[list[bytes]], before: np.ndarray, smallest: np.ndarray) -> np.ndarray:
-    """For each row and number of words before its anchor: the smallest document with that window, or -1."""
+    """For each row and number of words before its anchor: the smallest document with that window, or NO_WINDOW."""
     m, numbers = len(words), {}
     right = np.repeat(-1 - np.arange(m)[:, None], WINDOW, axis=1)
     left = np.repeat(-1 - np.arange(m)[:, None], BEFORE, axis=1)
@@ -121,7 +123,7 @@ def first_documents(words: list[list[bytes]], before: np.ndarray, smallest: np.n
         left[i, :at] = ids[:at][::-1]
     after = np.array([len(row) for row in words]) - before
     (right_order, right_common), (left_order, left_common) = tree(right), tree(left)
-    found = np.full((m, BEFORE + 1), -1)
+    found = np.full((m, BEFORE + 1), NO_WINDOW)
     right_node, left_node = np.empty(m, np.int64), np.empty(m, np.int64)
     for a in range(BEFORE + 1):
         right_node[right_order] = np.cumsum(right_common < WINDOW - a)
@@ -159,7 +161,7 @@ def search_full_length(around: DataFrame) -> DataFrame:
     least = stored(windows.groupBy("window").agg(F.min("smallest").alias("least")), "crowded-windows")
     by_place = windows.join(least, "window").groupBy("digest").agg(F.map_from_entries(F.collect_list(F.struct("a", "least"))).alias("found"))
     return by_place.select("digest", F.transform(
-        F.sequence(F.lit(0), F.lit(BEFORE)), lambda a: F.coalesce(F.element_at("found", a), F.lit(-1))).alias("firsts"))
+        F.sequence(F.lit(0), F.lit(BEFORE)), lambda a: F.coalesce(F.element_at("found", a), F.lit(int(NO_WINDOW)))).alias("firsts"))
 
 
 def cut(candidates: DataFrame) -> DataFrame:
@@ -214,7 +216,7 @@ def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     firsts = stored(firsts, "first-documents")
 
     earlier = F.filter(F.transform("firsts", lambda first, a: F.when(
-        (first >= 0) & (first < F.col("doc_id")), F.col("place") - a)), lambda start: start.isNotNull())
+        first < F.col("doc_id"), F.col("place") - a)), lambda start: start.isNotNull())
     starts = (spots.join(firsts, "digest")
               .select("doc_id", "text_key", earlier.alias("starts")).where(F.size("starts") > 0)
               .groupBy("doc_id", "text_key").agg(F.array_distinct(F.flatten(F.collect_list("starts"))).alias("starts")))

@@ -191,6 +191,14 @@ def test_repeated_passages_match_all_windows(spark, crowd):
     assert sorted((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in found) == brute_removal(texts)
 
 
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 0])
+def test_passages_of_documents_with_negative_ids(spark, crowd):
+    texts = [f"{prose(i, 20)} {prose(9, 60)}" for i in range(4)]
+    docs = documents(spark, texts).withColumn("doc_id", F.col("doc_id") - 3)
+    found = repeated_passages.remove_repeats(docs, crowd).collect()
+    assert sorted((r.doc_id + 3, r.n_words, r.n_removed, r.kept_sha256) for r in found) == brute_removal(texts)
+
+
 def test_word_order_raises_the_likelihood(spark):
     draw = random.Random(1)
     sentences = ["the cat sat on a mat", "my dog ran to his house", "we eat red apples every day"]
