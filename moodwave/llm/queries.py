@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwave.llm import (archives, conversations, decontamination, languages, masked_lm, metric_search, mixing,
-                          near_duplicates, repeated_passages, sharding)
+from moodwave.llm import (archives, centroids, conversations, decontamination, divergence, languages, masked_lm, metric_search,
+                          mixing, near_duplicates, packing, repeated_passages, sharding)
 from moodwave.sources.tables import read_table
 
 
@@ -80,3 +83,33 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     return masked_lm.score_documents(read_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2,048 tokens.
+
+    The tokenizer ``word_bpe_49k.json`` lies in the folder that the environment variable TOKENIZER_DIR names; the
+    driver alone reads it.  ``ids_crc32`` is a checksum of the piece's token ids.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer, end=1, length=2048)
+    return packed.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far apart the sources of each language are, and which terms set each of them apart."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding with 64 finite components, after five rounds from 40 vectors chosen by a hash.
+
+    Components are taken as whole parts of 256; those beyond the greatest size that distances can hold count as that size.
+    """
+    most = centroids.GREATEST
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    whole = F.transform("embedding", lambda x: F.greatest(F.least(F.floor(x.cast("double") * 256), F.lit(most)), F.lit(-most)))
+    vectors = read_table(spark, root, "embeddings").where((F.size("embedding") == 64) & finite).select("vec_id", whole.alias("vector"))
+    found = centroids.cluster_vectors(vectors, width=64, k=40, rounds=5, order="sha2(concat('2:', vec_id), 256)")
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
