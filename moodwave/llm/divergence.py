@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwave.llm.groups import slices_of_text
 from moodwave.llm.text import LETTERS_ONLY
 from moodwave.session import stored
 
@@ -67,12 +68,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """
     def run(batches):
         for batch in batches:
-            ends, start = np.cumsum(pc.binary_length(batch["text"]).to_numpy()), 0
-            while start < len(batch):
-                held = ends[start - 1] if start else 0
-                end = max(start + 1, int(ends.searchsorted(held + COUNTED_BYTES)))
-                yield counted(batch.slice(start, end - start))
-                start = end
+            yield from map(counted, slices_of_text(batch, COUNTED_BYTES))
 
     return docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text"))).mapInArrow(
         run, "lang string, source string, term string, n long, docs long")

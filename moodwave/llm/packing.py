@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from moodwave.llm.groups import slices_of_text
+
 #: Bytes of text whose pieces are packed together: about five hundred sequences of 2,048 tokens.
 GROUP_BYTES = 4 << 20
-#: Distinct words whose ids a worker keeps.
-KNOWN_WORDS = 300_000
+#: Text that a worker encodes at a time, and distinct words whose ids it keeps.
+ENCODED_BYTES, KNOWN_WORDS = 8 << 20, 300_000
 
 PIECE = "doc_id long, start long, doc_tokens long, ids binary"
 
@@ -37,7 +39,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.mark, = self.encode_text("\0")
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode_text(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -50,8 +52,8 @@ class WordTokenizer:
             ids = np.array(self.encode_text(" \0 ".join(some)), np.uint32)
             ends = np.nonzero(ids == self.mark)[0]
             starts = np.concatenate([[0], ends + 1])
-            self.known.update(zip(some, (ids[a:b] for a, b in zip(starts, [*ends, len(ids)]))))
-        self.known.update((w, np.array(self.encode_text(w), np.uint32)) for w in words if "\0" in w)
+            self.known.update(zip(some, (ids[a:b].tobytes() for a, b in zip(starts, [*ends, len(ids)]))))
+        self.known.update((w, np.array(self.encode_text(w), np.uint32).tobytes()) for w in words if "\0" in w)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where in it each text begins and the last ends."""
@@ -62,12 +64,11 @@ class WordTokenizer:
             self.known.clear()
         self.encode_words([w for w in names if w not in self.known])
         ids = [self.known[w] for w in names]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         firsts, which = np.cumsum(sizes) - sizes, distinct.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
         shift = np.repeat(firsts[which] - ends[:-1], sizes[which])
-        flat = np.concatenate([*ids, np.empty(0, np.uint32)])
-        return flat[np.arange(ends[-1]) + shift], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return np.frombuffer(b"".join(ids), np.uint32)[np.arange(ends[-1]) + shift], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=1)
@@ -82,7 +83,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end: int, length: int) ->
     """
     def run(batches):
         encoder = word_tokenizer(tokenizer)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices_of_text(whole, ENCODED_BYTES)):
             ids, bounds = encoder.encode(batch["text"])
             rows = []
             for doc_id, a, b in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
