@@ -23,7 +23,7 @@ from moodwave.llm.groups import slices_of_text
 #: Bytes of text whose pieces are packed together: about five hundred sequences of 2,048 tokens.
 GROUP_BYTES = 4 << 20
 #: Text that a worker encodes at a time, and distinct words whose ids it keeps.
-ENCODED_BYTES, KNOWN_WORDS = 8 << 20, 300_000
+ENCODED_BYTES, KNOWN_WORDS = 16 << 20, 600_000
 
 PIECE = "doc_id long, start long, doc_tokens long, ids binary"
 
@@ -61,7 +61,7 @@ class WordTokenizer:
         distinct = words.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in names if w in self.known}
         self.encode_words([w for w in names if w not in self.known])
         ids = [self.known[w] for w in names]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
