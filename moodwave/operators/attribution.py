@@ -1,170 +1,93 @@
-"""Tree attributions of the mood forecaster (TreeSHAP).
-
-Exact path-dependent Shapley values for tree ensembles follow Lundberg,
-Erion and Lee, "Consistent Individualized Feature Attribution for Tree
-Ensembles" (2018), Algorithm 2.  The fitted MLlib trees (a few dozen small
-trees per region, a model-sized structure) are read once on the driver into
-arrays; the training rows are then explained per Arrow batch on executors
-with ``mapInPandas``, and the attributions are aggregated per (region, mood,
-feature) by Spark.  For a boosted model the attribution of the margin is the
-weighted sum of its trees' attributions, and each row's attributions plus
-the expected margin equal its margin.
+"""Attributions of the mood forecaster: how much each feature moved each score.
+
+These are Shapley values in which a tree averages over unknown features by the training rows that went each way
+(Lundberg, Erion and Lee, "Consistent Individualized Feature Attribution for Tree Ensembles", 2018).  A leaf
+is reached when each feature on its path lies in an interval; a known feature is in or out, an unknown one is
+in with the share of training rows that took its turns.  So a leaf's value is a product with one factor per
+feature, and its Shapley values follow from the coefficients of a small polynomial, for all rows at once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Iterator
+from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwave.operators.boosting import Tree, margins, trees_by_mood
 from moodwave.operators.forecast import calendar_features, correlation_importance, rank_importance
 from moodwave.schemas import FORECAST_FEATURES
-from moodwave.session import spread, stored
-
-
-@dataclass
-class Tree:
-    left: np.ndarray
-    right: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    value: np.ndarray
-    cover: np.ndarray
-
-    def predict(self, x: np.ndarray) -> float:
-        j = 0
-        while self.left[j] >= 0:
-            j = self.left[j] if x[self.feature[j]] <= self.threshold[j] else self.right[j]
-        return float(self.value[j])
-
-    def expected(self) -> float:
-        leaves = self.left < 0
-        return float((self.value[leaves] * self.cover[leaves]).sum() / self.cover[leaves].sum())
-
-
-def tree_from_model(tree_model) -> Tree:
-    """Arrays of one fitted MLlib decision tree (continuous splits: x <= t goes left)."""
-    left, right, feature, threshold, value, cover = [], [], [], [], [], []
-
-    def add(node) -> int:
-        j = len(left)
-        left.append(-1), right.append(-1), feature.append(-1), threshold.append(0.0)
-        value.append(node.prediction()), cover.append(node.impurityStats().count())
-        if node.getClass().getSimpleName() == "InternalNode":
-            split = node.split()
-            feature[j], threshold[j] = split.featureIndex(), split.threshold()
-            left[j] = add(node.leftChild())
-            right[j] = add(node.rightChild())
-        return j
-
-    add(tree_model._java_obj.rootNode())
-    return Tree(*(np.array(a) for a in (left, right, feature, threshold, value, cover)))
-
-
-def ensemble_from_model(gbt_model) -> list[tuple[float, Tree]]:
-    return [(float(w), tree_from_model(t)) for w, t in zip(gbt_model.treeWeights, gbt_model.trees)]
-
-
-def _extend(path, pz, po, pi):
-    path = [list(e) for e in path] + [[pi, pz, po, 1.0 if not path else 0.0]]
-    n = len(path) - 1
-    for i in range(n - 1, -1, -1):
-        path[i + 1][3] += po * path[i][3] * (i + 1) / (n + 1)
-        path[i][3] = pz * path[i][3] * (n - i) / (n + 1)
-    return path
-
-
-def _unwind(path, i):
-    n = len(path) - 1
-    _, z, o, _ = path[i]
-    out = [list(e) for e in path[:n]]
-    nxt = path[n][3]
-    for j in range(n - 1, -1, -1):
-        if o != 0:
-            t = out[j][3]
-            out[j][3] = nxt * (n + 1) / ((j + 1) * o)
-            nxt = t - out[j][3] * z * (n - j) / (n + 1)
-        else:
-            out[j][3] = out[j][3] * (n + 1) / (z * (n - j))
-    for j in range(i, n):
-        out[j][0], out[j][1], out[j][2] = path[j + 1][0], path[j + 1][1], path[j + 1][2]
+from moodwave.session import stored
+
+
+def leaves(tree: Tree) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
+    """Each leaf's value, and per feature on its path the interval (low, high] and the share that took these turns."""
+    stack = [(0, {})]
+    while stack:
+        node, path = stack.pop()
+        if tree.left[node] < 0:
+            yield float(tree.value[node]), path
+            continue
+        feature, threshold = int(tree.feature[node]), tree.threshold[node]
+        low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+        for child, bounds in (tree.left[node], (low, min(high, threshold))), (tree.right[node], (max(low, threshold), high)):
+            stack.append((child, path | {feature: (*bounds, share * tree.cover[child] / tree.cover[node])}))
+
+
+def tree_shap(tree: Tree, x: np.ndarray) -> np.ndarray:
+    """Shapley values of every feature for every row of x."""
+    out = np.zeros(x.shape)
+    for value, path in leaves(tree):
+        n = len(path)
+        inside = {f: ((low < x[:, f]) & (x[:, f] <= high)).astype(float) for f, (low, high, _) in path.items()}
+        for feature, (_, _, share) in path.items():
+            # coefficients[s]: the sum over all sets of s other features that are known
+            coefficients = np.zeros((n, len(x)))
+            coefficients[0] = 1
+            for other in path.keys() - {feature}:
+                known = coefficients[:-1] * inside[other]
+                coefficients *= path[other][2]
+                coefficients[1:] += known
+            weights = np.array([1 / (n * comb(n - 1, s)) for s in range(n)])
+            out[:, feature] += value * (inside[feature] - share) * (weights @ coefficients)
     return out
 
 
-def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Shapley values of one row for one tree (path-dependent expectations)."""
-    phi = np.zeros(n_features)
-
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if tree.left[j] < 0:
-            for i in range(1, len(path)):
-                w = sum(e[3] for e in _unwind(path, i))
-                phi[path[i][0]] += w * (path[i][2] - path[i][1]) * tree.value[j]
-            return
-        d = tree.feature[j]
-        hot, cold = (tree.left[j], tree.right[j]) if x[d] <= tree.threshold[j] else (tree.right[j], tree.left[j])
-        iz = io = 1.0
-        k = next((i for i in range(1, len(path)) if path[i][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        recurse(hot, path, iz * tree.cover[hot] / tree.cover[j], io, d)
-        recurse(cold, path, iz * tree.cover[cold] / tree.cover[j], 0.0, d)
-
-    recurse(0, [], 1.0, 1.0, -1)
-    return phi
-
-
-def ensemble_shap(ensemble, x: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
-    """Attributions of the ensemble margin and its expected value."""
-    phi = np.zeros(n_features)
-    base = 0.0
-    for w, tree in ensemble:
-        phi += w * tree_shap(tree, x, n_features)
-        base += w * tree.expected()
-    return phi, base
-
-
-def attribution_values(models: dict, labelled: DataFrame, features=FORECAST_FEATURES) -> DataFrame:
+def attribution_values(trees: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each training row's attribution per mood and feature, with the feature's value.
 
     ``base_value`` plus a row's attributions of a mood is its ``margin``, the model's score before it
-    becomes a probability.  Regions with one mood have no trees and give no rows.
+    becomes a probability.  Regions with one mood give no rows.
     """
-    ensembles = {}
-    for region, fitted in models.items():
-        for mood, model in fitted.models.items():
-            trees = ensemble_from_model(model)
-            ensembles.setdefault(region, []).append((mood, trees, sum(w * tree.expected() for w, tree in trees)))
-    names = list(features)
-    rows = calendar_features(labelled).select("region", "week_start", *[F.col(f).cast("double") for f in names])
-
-    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for region, week, x in zip(batch["region"], batch["week_start"], batch[names].to_numpy(dtype=float)):
-                for mood, trees, base in ensembles.get(region, []):
-                    phi, _ = ensemble_shap(trees, x, len(names))
-                    margin = sum(w * tree.predict(x) for w, tree in trees)
-                    out.extend((region, week, mood, f, v, float(p), base, margin) for f, v, p in zip(names, x, phi))
-            yield pd.DataFrame(out, columns=columns)
+    rows = calendar_features(labelled).select("region", "week_start", *[F.col(f).cast("double") for f in FORECAST_FEATURES])
+
+    def explain(key: tuple, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        model = trees_by_mood(trees)
+        if not len(rows) or len(model) < 2:
+            return pd.DataFrame(columns=columns)
+        x, n = rows[FORECAST_FEATURES].to_numpy(float), len(FORECAST_FEATURES)
+        parts = []
+        for (mood, own), margin in zip(model.items(), margins(model, x).T):
+            values = np.sum([tree_shap(t, x) for t in own], axis=0)
+            parts.append(pd.DataFrame({
+                "region": key[0], "week_start": np.repeat(rows["week_start"].to_numpy(), n), "mood_archetype": mood,
+                "feature": FORECAST_FEATURES * len(rows), "feature_value": x.ravel(), "attribution": values.ravel(),
+                "base_value": sum(t.expected() for t in own), "margin": np.repeat(margin, n)}))
+        return pd.concat(parts)
 
     schema = ("region string, week_start date, mood_archetype string, feature string, feature_value double, "
               "attribution double, base_value double, margin double")
     columns = [field.split()[0] for field in schema.split(", ")]
-    return spread(rows).mapInPandas(explain, schema)
+    return rows.groupBy("region").cogroup(trees.where("fold = 0").groupBy("region")).applyInPandas(explain, schema)
 
 
-def feature_attribution(models: dict, labelled: DataFrame, features=FORECAST_FEATURES,
-                        min_signal: float = 1e-6) -> DataFrame:
+def feature_attribution(trees: DataFrame, labelled: DataFrame, min_signal: float = 1e-6) -> DataFrame:
     """Mean and mean absolute attribution per (region, mood, feature), densely
     ranked; the correlation fallback is used when every attribution is tiny."""
-    agg = stored(attribution_values(models, labelled, features).groupBy("region", "mood_archetype", "feature").agg(
+    agg = stored(attribution_values(trees, labelled).groupBy("region", "mood_archetype", "feature").agg(
         F.round(F.avg("attribution"), 6).alias("mean_shap_value"),
         F.round(F.avg(F.abs("attribution")), 6).alias("mean_abs_shap")), "attributions")
     if agg.where(F.col("mean_abs_shap") >= min_signal).isEmpty():

@@ -1,25 +1,22 @@
 """Next-week mood forecasting: training rows, weights, models and attributions.
 
 Training data is one row per (region, week), a few hundred rows per region,
-built from already-aggregated weekly features.  Models are MLlib
-gradient-boosted trees, one binary model per (region, mood) against the rest,
-whose positive-class probabilities are normalised into a mood distribution.
+built from already-aggregated weekly features.  Models are multiclass boosted trees,
+one model per region, and a table of trees (``moodwave.operators.boosting``).
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
-from multiprocessing.pool import ThreadPool
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodwave.functions.dates import as_date, monday
-from moodwave.functions.labels import argmax_label
+from moodwave.operators import boosting
+from moodwave.operators.boosting import Boosting
 from moodwave.schemas import CALENDAR_FEATURES, FORECAST_FEATURES, MOODS, SHARES, SIGNALS
 from moodwave.session import stored
 
@@ -129,103 +126,58 @@ def rank_importance(df: DataFrame, by: str = "region") -> DataFrame:
 
 # ---------------------------------------------------------------- models
 
-@dataclass
-class RegionModel:
-    """Per-class binary models of one region (or a constant forecast)."""
-    region: str
-    classes: list
-    models: dict = field(default_factory=dict)  # mood -> fitted GBT model
-    constant: str | None = None
+def training_folds(labelled: DataFrame, most: int = 3) -> DataFrame:
+    """Each row with the ``test_fold`` it is left out for: min(most, n // 2) folds per region, spread over its classes.
 
-
-@dataclass
-class ForecastParams:
-    max_iter: int = 200
-    validation_tol: float = 0.01
-    max_depth: int = 4
-    step_size: float = 0.1
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    seed: int = 42
+    Regions with fewer than two folds have a null there.
+    """
+    nth = F.row_number().over(Window.partitionBy("region", "target_mood").orderBy("week_start")) - 1
+    size = F.count("*").over(Window.partitionBy("region", "target_mood"))
+    folds = F.least(F.lit(most), F.floor(F.count("*").over(Window.partitionBy("region")) / 2))
+    return labelled.withColumn("test_fold", F.when(folds >= 2, F.floor(nth * folds / size) + 1).cast("int"))
 
 
-def training_frame(labelled: DataFrame, half_life: float = 26.0) -> DataFrame:
-    """Training rows with calendar features, weights and the feature vector.
+def train_forecaster(labelled: DataFrame, options: Boosting = Boosting(), folds: int = 0) -> DataFrame:
+    """The trees of one weighted multiclass model per region, and with ``folds`` of one more per fold.
 
-    Every fifth week of a region and class is marked for validation, which stops the boosting.
+    Every week of a region trains the model of fold 0; the model of another fold leaves that fold's weeks out.  A region
+    has one row a week, so each (region, fold) is a small group, and all are fitted in one job.
     """
-    nth = F.row_number().over(Window.partitionBy("region", "target_mood").orderBy("week_start"))
-    rows = calendar_features(sample_weights(labelled, half_life)).withColumn("validation", nth % 5 == 0)
-    return VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep").transform(rows)
+    rows = training_folds(calendar_features(sample_weights(labelled)), folds)
+    trained = F.array_remove(F.sequence(F.lit(0), F.lit(folds)), F.coalesce("test_fold", F.lit(-1)))
+    known = F.max("test_fold").over(Window.partitionBy("region"))
+    rows = (rows.withColumn("folds", F.coalesce(known, F.lit(0))).withColumn("fold", F.explode(trained)).where("fold <= folds")
+            .select("region", "fold", "week_start", "target_mood", "weight", *FORECAST_FEATURES))
+
+    def fit(key: tuple, weeks: pd.DataFrame) -> pd.DataFrame:
+        weeks = weeks.sort_values("week_start")
+        trees = boosting.fit(weeks[FORECAST_FEATURES].to_numpy(float), weeks["target_mood"].to_numpy(str), weeks["weight"].to_numpy(float), options)
+        return pd.DataFrame(trees).assign(region=key[0], fold=key[1])
+
+    return rows.groupBy("region", "fold").applyInPandas(fit, f"region string, fold int, {boosting.TREE}")
 
 
-def train_forecaster(labelled: DataFrame, params: ForecastParams | None = None, regions=None) -> dict:
-    """Fit one weighted one-vs-rest boosted-tree model set per region.
+def predict(trees: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the mood distribution (``probs`` map), ``predicted_mood`` and ``confidence`` to rows with a region and the forecast features.
 
-    Regions are few (a bounded list read from the data); each fit is a
-    distributed MLlib job over that region's weekly rows, and the fits run side by
-    side.  Boosting ends when the validation weeks gain less than ``validation_tol``, or after
-    ``max_iter`` rounds.  A region with a single target class gets a constant forecast.
+    Rows may name the ``fold`` whose model they ask.  Those of a region without a model are left out.
     """
-    params = params or ForecastParams()
-    train = stored(training_frame(labelled), "training-rows")
-    if regions is None:
-        regions = [r["region"] for r in train.select("region").distinct().orderBy("region").collect()]
-    found = train.groupBy("region").agg(F.collect_set("target_mood").alias("moods"), F.max("validation").alias("validated"))
-    out, fits = {}, []
-    for row in found.where(F.col("region").isin(list(regions))).orderBy("region").collect():
-        classes = [m for m in MOODS if m in row["moods"]] + sorted(set(row["moods"]) - set(MOODS))
-        out[row["region"]] = RegionModel(row["region"], classes, constant=classes[0] if len(classes) == 1 else None)
-        fits += [(row["region"], mood, row["validated"]) for mood in classes if len(classes) > 1]
-
-    def fit(task):
-        region, mood, validated = task
-        gbt = GBTClassifier(featuresCol="features", labelCol="_y", weightCol="weight",
-                            maxIter=params.max_iter, maxDepth=params.max_depth, stepSize=params.step_size,
-                            subsamplingRate=params.subsampling_rate, validationTol=params.validation_tol,
-                            featureSubsetStrategy=params.feature_subset, seed=params.seed)
-        if validated:
-            gbt.setValidationIndicatorCol("validation")
-        return gbt.fit(parts[region].withColumn("_y", (F.col("target_mood") == mood).cast("double")))
-
-    # A region has one row per week, which is little work for more than one task.
-    parts = {region: train.where(F.col("region") == region).coalesce(1).cache() for region in out}
-
-    with ThreadPool(8) as pool:
-        for (region, mood, _), model in zip(fits, pool.map(fit, fits)):
-            out[region].models[mood] = model
-    for part in parts.values():
-        part.unpersist()
-    return out
-
-
-def predict(models: dict, rows: DataFrame) -> DataFrame:
-    """Add a normalised mood distribution (``probs`` map), ``predicted_mood``
-    and ``confidence`` to rows that carry the forecast features and a region."""
-    assembled = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep").transform(rows)
-    parts = []
-    for region, model in models.items():
-        part = assembled.where(F.col("region") == region)
-        if model.constant is not None:
-            part = part.withColumn("probs", F.create_map(F.lit(model.constant), F.lit(1.0)))
-        else:
-            for mood, m in model.models.items():
-                part = m.transform(part).withColumn(f"_p_{mood}", F.get(vector_to_array(F.col("probability")), 1)) \
-                    .drop("prediction", "rawPrediction", "probability")
-            total = sum((F.col(f"_p_{m}") for m in model.classes), F.lit(0.0))
-            part = part.withColumn("probs", F.map_from_arrays(
-                F.array(*[F.lit(m) for m in model.classes]),
-                F.array(*[F.col(f"_p_{m}") / total for m in model.classes])))
-            part = part.drop(*[f"_p_{m}" for m in model.classes])
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    entries = F.map_entries("probs")
-    best = F.aggregate(entries, F.lit(None).cast("struct<key:string,value:double>"),
-                       lambda acc, e: F.when(acc.isNull() | (e["value"] > acc["value"]), e).otherwise(acc))
-    return out.drop("features").withColumn("predicted_mood", best["key"]) \
-        .withColumn("confidence", F.round(best["value"], 6))
+    rows = rows if "fold" in rows.columns else rows.withColumn("fold", F.lit(0))
+    schema = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)
+
+    def score(rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        if not len(rows) or not len(trees):
+            return pd.DataFrame(columns=[*rows.columns, "moods", "shares"])
+        model = boosting.trees_by_mood(trees)
+        share = np.exp(boosting.margins(model, rows[FORECAST_FEATURES].to_numpy(float)))
+        return rows.assign(moods=[list(model)] * len(rows), shares=list(share / share.sum(axis=1, keepdims=True)))
+
+    key = ["region", "fold"]
+    scored = rows.groupBy(*key).cogroup(trees.groupBy(*key)).applyInPandas(score, f"{schema}, moods array<string>, shares array<double>")
+    best = F.array_max("shares")
+    return scored.select("*", F.map_from_arrays("moods", "shares").alias("probs"),
+                         F.element_at("moods", F.array_position("shares", best).cast("int")).alias("predicted_mood"),
+                         F.round(best, 6).alias("confidence")).drop("moods", "shares", "fold")
 
 
 def blend_json(min_p: float = 0.10, digits: int = 4) -> Column:
@@ -234,10 +186,10 @@ def blend_json(min_p: float = 0.10, digits: int = 4) -> Column:
     return F.to_json(F.transform_values(kept, lambda k, v: F.round(v, digits)))
 
 
-def score_history(models: dict, labelled: DataFrame) -> DataFrame:
+def score_history(trees: DataFrame, labelled: DataFrame) -> DataFrame:
     """In-sample predictions for every training week (period null)."""
     rows = calendar_features(labelled)
-    pred = predict(models, rows)
+    pred = predict(trees, rows)
     return pred.select("week_start", "region", F.lit(None).cast("string").alias("period"),
                        F.col("week_start").alias("target_date"), F.col("target_mood").alias("actual_mood"),
                        "predicted_mood", (F.col("predicted_mood") == F.col("target_mood")).alias("correct"),
@@ -246,7 +198,7 @@ def score_history(models: dict, labelled: DataFrame) -> DataFrame:
                                             "anxiety_index", "tension_index", "positivity_index"]])
 
 
-def forecast_periods(models: dict, features: DataFrame, as_of) -> DataFrame:
+def forecast_periods(trees: DataFrame, features: DataFrame, as_of) -> DataFrame:
     """Three forward forecasts per region from trailing means: ``today`` (last
     row, dated as_of), ``weekly`` (last 2, this Monday), ``monthly`` (last 4,
     the 1st).  ``actual_mood`` holds the last row's mood as a placeholder."""
@@ -259,7 +211,7 @@ def forecast_periods(models: dict, features: DataFrame, as_of) -> DataFrame:
         "region", F.col("dominant_mood").alias("actual_mood"))
     rows = means.withColumn("period", period).withColumn("target_date", target).join(last, "region", "left")
     rows = calendar_features(rows.withColumn("week_start", monday(day)), "target_date")
-    pred = predict({r: m for r, m in models.items()}, rows)
+    pred = predict(trees, rows)
     return pred.select("week_start", "region", "period", "target_date", "actual_mood", "predicted_mood",
                        F.lit(None).cast("boolean").alias("correct"), "confidence",
                        blend_json().alias("mood_blend_json"),
@@ -267,41 +219,24 @@ def forecast_periods(models: dict, features: DataFrame, as_of) -> DataFrame:
                        "positivity_index")
 
 
-def evaluate_forecaster(labelled: DataFrame, params: ForecastParams | None = None, folds: int = 3) -> DataFrame:
-    """Cross-validated and training accuracy, and per-class precision, recall
-    and F1, per region.  Folds are assigned by ``ntile`` within each class so
-    every class is spread over the folds."""
-    params = params or ForecastParams()
-    w = Window.partitionBy("region", "target_mood").orderBy("week_start")
-    counts = labelled.groupBy("region").agg(F.count(F.lit(1)).alias("_n"))
-    data = labelled.join(counts, "region").withColumn(
-        "fold", F.ntile(folds).over(w)).where(F.col("_n") >= 2 * 2)
-    regions = [r["region"] for r in data.select("region").distinct().orderBy("region").collect()]
-    cv_parts = []
-    for fold in range(1, folds + 1):
-        train = data.where(F.col("fold") != fold).drop("fold", "_n")
-        test = data.where(F.col("fold") == fold).drop("_n")
-        if not train.take(1) or not test.take(1):
-            continue
-        models = train_forecaster(train, params, regions)
-        cv_parts.append(predict(models, calendar_features(test)).select("region", "target_mood", "predicted_mood"))
-    in_sample = predict(train_forecaster(labelled, params, regions), calendar_features(labelled))
-    train_acc = in_sample.groupBy("region").agg(F.avg((F.col("predicted_mood") == F.col("target_mood")).cast("double"))
-                                                .alias("train_accuracy"))
-    cv = cv_parts[0]
-    for p in cv_parts[1:]:
-        cv = cv.unionByName(p)
+def evaluate_forecaster(labelled: DataFrame, options: Boosting = Boosting(), folds: int = 3) -> DataFrame:
+    """Cross-validated and training accuracy, and precision, recall and F1 of each mood, per region.
+
+    All models are trained in one job.  A region has min(folds, n // 2) folds; with fewer than two it has no
+    cross-validated figures and is left out.
+    """
+    trees = stored(train_forecaster(labelled, options, folds), "fold-models")
+    rows = stored(training_folds(calendar_features(labelled), folds), "fold-weeks")
+    asked = rows.withColumn("fold", F.explode(F.array(F.lit(0), "test_fold"))).where("fold is not null").withColumn("model", F.col("fold"))
+    scored = stored(predict(trees, asked).select("region", "model", "target_mood", "predicted_mood"), "fold-forecasts")
     hit = (F.col("predicted_mood") == F.col("target_mood")).cast("double")
-    cv_acc = cv.groupBy("region").agg(F.avg(hit).alias("cv_accuracy"))
-    per_class = cv.select("region", F.explode(F.array(*[F.lit(m) for m in MOODS])).alias("mood_archetype"),
-                          "target_mood", "predicted_mood")
-    tp = F.count_if((F.col("target_mood") == F.col("mood_archetype")) & (F.col("predicted_mood") == F.col("mood_archetype")))
-    pp = F.count_if(F.col("predicted_mood") == F.col("mood_archetype"))
-    ap = F.count_if(F.col("target_mood") == F.col("mood_archetype"))
-    pcs = per_class.groupBy("region", "mood_archetype").agg(tp.alias("tp"), pp.alias("pp"), ap.alias("ap")).where("ap > 0 OR pp > 0")
-    prec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("pp")), F.lit(0.0))
-    rec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("ap")), F.lit(0.0))
-    pcs = pcs.select("region", "mood_archetype", prec.alias("precision"), rec.alias("recall"),
-                     F.coalesce(F.try_divide(2 * prec * rec, prec + rec), F.lit(0.0)).alias("f1"),
-                     F.col("ap").alias("support"))
-    return pcs.join(cv_acc, "region", "left").join(train_acc, "region", "left")
+    accuracy = scored.groupBy("region").agg(F.avg(F.when(F.col("model") > 0, hit)).alias("cv_accuracy"),
+                                            F.avg(F.when(F.col("model") == 0, hit)).alias("train_accuracy"))
+    side = lambda mood, actual: F.struct(F.col(mood).alias("mood_archetype"), F.lit(actual).alias("actual"), F.lit(1 - actual).alias("predicted"))
+    sides = F.array(side("target_mood", 1), side("predicted_mood", 0))
+    counts = scored.where("model > 0").select("region", hit.alias("hit"), F.inline(sides)).groupBy("region", "mood_archetype").agg(
+        F.sum(F.col("hit") * F.col("actual")).alias("hits"), F.sum("actual").alias("support"), F.sum("predicted").alias("predicted"))
+    share = lambda of: F.coalesce(F.try_divide("hits", of), F.lit(0.0))
+    f1 = F.try_divide(2 * F.col("hits"), F.col("support") + F.col("predicted"))
+    return counts.select("region", "mood_archetype", share("predicted").alias("precision"), share("support").alias("recall"),
+                         f1.alias("f1"), "support").join(accuracy, "region")

@@ -4,10 +4,11 @@ import itertools
 import math
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.linalg import Vectors
+import pandas as pd
 
-from moodwave.operators.attribution import Tree, ensemble_from_model, ensemble_shap, tree_shap
+from moodwave.operators import boosting
+from moodwave.operators.attribution import tree_shap
+from moodwave.operators.boosting import Tree
 
 
 def _expect(tree, x, subset, j=0):
@@ -42,22 +43,21 @@ def test_tree_shap_matches_brute_force():
                 value=np.array([0, 0, 0, 1.0, -2.0, 0, 4.0, 3.0, -1.0]),
                 cover=np.array([100.0, 60, 40, 25, 35, 30, 10, 12, 18]))
     rng = np.random.default_rng(3)
-    for _ in range(20):
-        x = rng.random(4)
-        got = tree_shap(tree, x, 4)
-        assert np.allclose(got, brute_shapley(tree, x, 4), atol=1e-12)
-        assert math.isclose(got.sum() + tree.expected(), tree.predict(x), abs_tol=1e-12)
-
-
-def test_boosted_model_additivity(spark):
-    rng = np.random.default_rng(7)
-    rows = [(Vectors.dense(v.tolist()), float(v[0] + 0.5 * v[1] > 0.8), 1.0 + (i % 3)) for i, v in
-            enumerate(rng.random((80, 5)))]
-    model = GBTClassifier(maxIter=4, maxDepth=3, weightCol="w", seed=5).fit(
-        spark.createDataFrame(rows, ["features", "label", "w"]))
-    ensemble = ensemble_from_model(model)
-    raw = [r.rawPrediction[1] for r in model.transform(spark.createDataFrame(rows[:10], ["features", "label", "w"]))
-           .select("rawPrediction").collect()]
-    for (features, _, _), margin in zip(rows[:10], raw):
-        phi, base = ensemble_shap(ensemble, features.toArray(), 5)
-        assert math.isclose(phi.sum() + base, margin, abs_tol=1e-9)
+    x = rng.random((20, 4))
+    for row, got, value in zip(x, tree_shap(tree, x), tree.predict(x)):
+        assert np.allclose(got, brute_shapley(tree, row, 4), atol=1e-12)
+        assert math.isclose(got.sum() + tree.expected(), value, abs_tol=1e-12)
+
+
+def test_attributions_add_up_to_the_margin():
+    draw = np.random.default_rng(7)
+    x = np.round(draw.random((80, 5)), 1)
+    labels = np.select([x[:, 0] > 0.6, x[:, 1] > 0.5], ["a", "b"], "c")
+    options = boosting.Boosting(rounds=8)
+    trees = pd.DataFrame(boosting.fit(x, labels, 1.0 + np.arange(80) % 3, options))
+    model = boosting.trees_by_mood(trees)
+    margins = boosting.margins(model, x)
+    assert (np.array(list(model))[margins.argmax(axis=1)] == labels).mean() > 0.9
+    for own, margin in zip(model.values(), margins.T):
+        values = sum(tree_shap(t, x) for t in own)
+        assert np.allclose(values.sum(axis=1) + sum(t.expected() for t in own), margin, atol=1e-9)

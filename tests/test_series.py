@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from moodwave.operators import correlation, emotions, forecast, moods
+from moodwave.operators import attribution, correlation, emotions, forecast, moods
 from moodwave.schemas import SCORES, SHARES, SIGNALS
 
 D = dt.date
@@ -128,17 +128,42 @@ def test_correlation_importance(spark):
     assert out[("groovy", "avg_fear")].mean_shap_value == -r.mean_shap_value
 
 
-def test_forecaster_learns_planted_signal(spark):
+def weeks_with_a_signal(spark, sizes):
+    """Weeks of regions whose next mood follows from avg_fear, except for a last week of its own kind."""
     rows = []
-    for i in range(40):
-        x = (i % 5) / 4.0
-        target = "euphoric" if x > 0.5 else "melancholic"
-        rows.append((D(2023, 1, 2) + dt.timedelta(days=7 * i), "r", x, *[0.3] * 9, target, *[0.2] * 5, target))
-    labelled = spark.createDataFrame(rows, "week_start date, region string, " +
-                                     ", ".join(f"{c} double" for c in SIGNALS) + ", dominant_mood string, " +
-                                     ", ".join(f"{c} double" for c in SHARES) + ", target_mood string")
-    models = forecast.train_forecaster(labelled, forecast.ForecastParams(max_iter=5, feature_subset="all"))
-    scored = forecast.score_history(models, labelled).collect()
-    assert sum(r.correct for r in scored) / len(scored) > 0.95
-    probs = forecast.predict(models, forecast.calendar_features(labelled)).select("probs").collect()
+    for region, n in sizes.items():
+        for i in range(n):
+            x = 9.0 if i == n - 1 else (i % 5) / 4.0
+            target = "groovy" if x == 9 else "euphoric" if x > 0.5 else "melancholic"
+            rows.append((D(2023, 1, 2) + dt.timedelta(days=7 * i), region, x, *[0.3] * 9, target, *[0.2] * 5, target))
+    return spark.createDataFrame(rows, "week_start date, region string, " +
+                                 ", ".join(f"{c} double" for c in SIGNALS) + ", dominant_mood string, " +
+                                 ", ".join(f"{c} double" for c in SHARES) + ", target_mood string")
+
+
+def test_every_week_trains_the_forecaster(spark):
+    labelled = weeks_with_a_signal(spark, {"r": 41, "s": 1})
+    trees = forecast.train_forecaster(labelled).cache()
+    scored = forecast.score_history(trees, labelled).collect()
+    assert len(scored) == 42 and all(r.correct for r in scored)
+    assert {r.confidence for r in scored if r.region == "s"} == {1.0}
+    probs = forecast.predict(trees, forecast.calendar_features(labelled)).select("probs").collect()
     assert all(abs(sum(p.probs.values()) - 1.0) < 1e-9 for p in probs)
+    values = attribution.attribution_values(trees, labelled).collect()
+    assert len(values) == 41 * 3 * 23 and len({(r.week_start, r.mood_archetype, r.feature) for r in values}) == len(values)
+    assert {r.feature for r in values if r.attribution} >= {"avg_fear"} and not any(r.attribution for r in values if r.feature == "avg_joy")
+
+
+def test_folds_of_small_and_large_regions(spark):
+    labelled = weeks_with_a_signal(spark, {"r": 41, "four": 4, "three": 3})
+    folds = {}
+    for r in forecast.training_folds(labelled).collect():
+        folds.setdefault(r.region, []).append(r.test_fold)
+    assert set(folds["r"]) == {1, 2, 3} and set(folds["four"]) == {1, 2} and set(folds["three"]) == {None}
+    models = {(r.region, r.fold) for r in forecast.train_forecaster(labelled, forecast.Boosting(rounds=2), 3).select("region", "fold").distinct().collect()}
+    assert models == {("r", 0), ("r", 1), ("r", 2), ("r", 3), ("four", 0), ("four", 1), ("four", 2), ("three", 0)}
+    found = {(r.region, r.mood_archetype): r for r in forecast.evaluate_forecaster(labelled, forecast.Boosting(rounds=20)).collect()}
+    euphoric = found["r", "euphoric"]
+    assert euphoric.support == 16 and euphoric.train_accuracy == 1 and euphoric.cv_accuracy > 0.8
+    assert euphoric.f1 == pytest.approx(2 * euphoric.precision * euphoric.recall / (euphoric.precision + euphoric.recall))
+    assert found["r", "groovy"].recall == 0  # its only week is in one fold
