@@ -64,8 +64,9 @@ def music_features(tracks: DataFrame, labelled: DataFrame) -> DataFrame:
     A track is a distinct raw (title, artist), a null artist being one value.  ``labelled`` has one
     mood per normalised title_key and artist_key.
     """
+    loaded, week = parse_instant("ingested_at"), parse_date("week_start")
     newest = first_per_key(tracks, ["title", "artist"], [
-        -F.unix_micros(parse_instant("ingested_at")), -F.unix_date(parse_date("week_start")), "rank", "chart_name",
+        loaded.isNull(), -F.unix_micros(loaded), week.isNull(), -F.unix_date(week), "rank", "chart_name",
         F.col("itunes_track_id").isNull(), "itunes_track_id"])
     keyed = classify_tracks(fill_feature_defaults(newest)).withColumns(
         {"title_key": key_form("title"), "artist_key": key_form("artist")})

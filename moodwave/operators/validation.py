@@ -57,16 +57,16 @@ def accuracy_log_rows(updated: DataFrame, as_of, weeks: int = 8) -> DataFrame:
 
 
 def recent_accuracy(log: DataFrame, predictions: DataFrame, k: int = 100) -> DataFrame:
-    """The newest k accuracy-log rows; settled forecasts with null rolling
-    columns when the log is empty."""
+    """The k accuracy-log rows of the latest weeks; if the log is empty, settled forecasts with null rolling
+    columns.  Logs without a region have a null there."""
     fallback = predictions.where(F.col("period").isNotNull() & F.col("correct").isNotNull()).select(
-        "week_start", "region", "period", "predicted_mood", "actual_mood", "correct", "confidence",
-        F.lit(None).cast("double").alias("rolling_8w_acc"), F.lit(None).cast("bigint").alias("rolling_8w_n"),
-        F.lit(None).cast("timestamp").alias("validated_at"))
+        *ACCURACY_LOG_COLUMNS[:7], F.lit(None).cast("double").alias("rolling_8w_acc"),
+        F.lit(None).cast("bigint").alias("rolling_8w_n"), F.col("ingested_at").cast("timestamp").alias("validated_at"))
+    if "region" not in log.columns:
+        log = log.withColumn("region", F.lit(None).cast("string"))
     log_empty = log.select(F.count(F.lit(1)) == 0).scalar()
     rows = log.select(*ACCURACY_LOG_COLUMNS).unionByName(fallback.where(log_empty))
-    return rows.orderBy(F.col("validated_at").desc_nulls_last(), F.col("week_start").desc(),
-                        "region", "period").limit(k)
+    return rows.orderBy(F.desc("week_start"), F.col("validated_at").desc_nulls_last(), *ACCURACY_LOG_COLUMNS[1:7]).limit(k)
 
 
 def prediction_summary(predictions: DataFrame) -> DataFrame:

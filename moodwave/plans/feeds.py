@@ -13,6 +13,7 @@ from moodwave.functions.dates import parse_date
 from moodwave.operators import linkage
 from moodwave.operators.news import new_history_rows, tag_topic
 from moodwave.operators.picks import first_per_key
+from moodwave.plans import jobs
 from moodwave.schemas import TOPIC_KEYWORDS
 from moodwave.session import scratch_path
 from moodwave.sources import landing, pages, payloads, store
@@ -81,7 +82,10 @@ def news_run_date(news_history: DataFrame) -> Column:
 def backfill_news_history(spark: SparkSession, root: str) -> DataFrame:
     history = read_table(spark, root, "news_history")
     fresh = news_backfill_rows(history, read_table(spark, root, "feed_payloads"), news_run_date(history))
-    return history.unionByName(fresh)
+    folder = scratch_path(spark, f"news-history-{uuid.uuid4().hex}")
+    store.append_table(history, folder)
+    jobs.append_news_backfill(fresh, folder)
+    return spark.read.schema(history.schema).parquet(folder)
 
 
 def filter_release_age(spark: SparkSession, root: str) -> DataFrame:
@@ -400,10 +404,10 @@ def land_feed_snapshots(spark: SparkSession, root: str) -> DataFrame:
     landing.land_batches(feed, f"{folder}/landed", "source", "chart_date")
     latest = store.write_version(landing.read_latest_day(spark, f"{folder}/landed", feed.schema), f"{folder}/current")
     last = spark.read.parquet(latest).select(F.max("chart_date")).scalar()
-    return landing.read_landed(spark, f"{folder}/landed", feed.schema).withColumn("is_latest", F.col("chart_date") == last)
+    return landing.read_landed(spark, f"{folder}/landed", feed.schema).withColumn("is_latest", F.coalesce(F.col("chart_date") == last, F.lit(False)))
 
 
-LANDED_FEEDS_SQL = "SELECT *, chart_date = (SELECT max(chart_date) FROM chart_feed) AS is_latest FROM chart_feed"
+LANDED_FEEDS_SQL = "SELECT *, chart_date = (SELECT max(chart_date) FROM chart_feed) IS TRUE AS is_latest FROM chart_feed"
 
 
 def build_chart_feed(spark: SparkSession, root: str) -> DataFrame:

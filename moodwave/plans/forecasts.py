@@ -24,6 +24,10 @@ def rolling_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return validation.rolling_accuracy(log, forecast_run_date(log))
 
 
+def recent_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return validation.recent_accuracy(read_table(spark, root, "accuracy_log"), read_table(spark, root, "forecast_log"))
+
+
 def prediction_summary(spark: SparkSession, root: str) -> DataFrame:
     return validation.prediction_summary(read_table(spark, root, "forecast_log"))
 

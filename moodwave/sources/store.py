@@ -57,14 +57,23 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/version={vs[-1]}") if vs else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root``; returns its path."""
-    vs = versions(df.sparkSession, root)
-    path = f"{root}/version={(vs[-1] + 1) if vs else 0}"
-    df.write.mode("errorifexists").parquet(path)
+def write_version(df: DataFrame, root: str, *parts: str) -> str:
+    """Write ``df`` as the next version of the table at ``root``, partitioned by ``parts``; returns its path."""
+    # The folder of a run that failed keeps its number.
+    begun = [int(m.group(1)) for path in folders(df.sparkSession, f"{root}/version=*") if (m := _VERSION.search(path))]
+    path = f"{root}/version={max(begun, default=-1) + 1}"
+    df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
     return path
 
 
+def read_latest_parts(spark: SparkSession, root: str, part: str) -> DataFrame | None:
+    """Each part of a versioned table that is partitioned by ``part``, as the latest complete version that holds it has it."""
+    latest = {}
+    for version in versions(spark, root):
+        latest |= {path.rpartition("/")[2]: path for path in folders(spark, f"{root}/version={version}/{part}=*")}
+    return spark.read.option("basePath", root).parquet(*latest.values()).drop("version") if latest else None
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table, creating it when absent.
 

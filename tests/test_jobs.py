@@ -8,9 +8,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from moodwave.operators import describe, emotions, quality, serving, vectors
-from moodwave.plans import daily, daily_run, jobs
-from moodwave.schemas import FEATURES
+from moodwave.operators import describe, emotions, quality, serving, validation, vectors
+from moodwave.plans import loading, daily, daily_run, jobs
+from moodwave.schemas import FEATURES, SCORES
 from moodwave.sources import landing, store
 
 CATALOG = ("itunes_track_id long, title string, artist string, album string, preview_url string, duration_ms long, "
@@ -73,6 +73,82 @@ def test_landed_batches_come_back_unchanged(spark, tmp_path):
     assert {r.feed_name for r in landing.read_latest_day(spark, f"{tmp_path}/landed", batch.schema).collect()} == {"a", "b c/d"}
 
 
+def test_late_and_undated_records_land(spark, tmp_path):
+    rows = [("a", "2024-01-01", "x"), ("a", "2024-01-01", "x"), ("a", "2024-01-02", "y"), ("a", None, "z"), ("b", "2024-01-02", "late")]
+    batch = lambda rows: spark.createDataFrame(rows, "feed_name string, date string, text string")
+    for part in (rows[:4], rows, rows):
+        landing.land_batches(batch(part), f"{tmp_path}/landed", "feed_name", "date")
+    schema = batch(rows).schema
+    assert sorted(map(str, landing.read_landed(spark, f"{tmp_path}/landed", schema).collect())) == sorted(map(str, batch(rows).collect()))
+    assert {r.text for r in landing.read_latest_day(spark, f"{tmp_path}/landed", schema).collect()} == {"y", "late"}
+    day = landing.read_days(spark, f"{tmp_path}/landed", schema, ["2024-01-01"])
+    assert day.count() == 2 and {f.split("/")[-2] for f in day.inputFiles()} >= {"day=2024-01-01"}
+    assert "PartitionFilters: [isnotnull(day" in day._jdf.queryExecution().toString()
+
+
+def test_days_load_again_with_late_payloads(spark, tmp_path):
+    """The payloads are made up for the test."""
+    post = lambda i: '{"data":{"children":[{"data":{"id":"p%d","title":"t"}}]}}' % i
+    news = lambda feed, title: '{"articles":[{"title":"%s","url":"u"}]}' % title if feed == "news_headlines" else '{"data":[{"title":"%s","url":"u"}]}' % title
+    rows = [(1, "forum", dt.datetime(2024, 1, 1, 5), post(1)), (2, "forum", dt.datetime(2024, 1, 1, 6), "{'a': 1}"),
+            (3, "news_es", dt.datetime(2024, 1, 1, 7), news("news_es", "first")), (4, "news_es", dt.datetime(2024, 1, 2, 7), news("news_es", "next day")),
+            (5, "store_chart", dt.datetime(2024, 1, 1), "{}"),
+            (6, "forum", dt.datetime(2024, 1, 1, 8), post(2)), (7, "news_headlines", dt.datetime(2024, 1, 1, 9), news("news_headlines", "late headline"))]
+    schema = "payload_id long, feed string, fetched_at timestamp, payload string, country string, chart string, topic string, request_term string"
+    batch = lambda rows: spark.createDataFrame([(*r, None, None, None, None) for r in rows], schema)
+    landed, days = f"{tmp_path}/landed", ["2024-01-01", "2024-01-02"]
+    logs = []
+    for part, some in (rows[:5], days), (rows[:5], days), (rows, days[:1]):
+        loading.land_payloads(batch(part), landed)
+        log = loading.load_days(spark, landed, str(tmp_path), batch(rows).schema, some)
+        logs.append({(str(r.load_date), r.table_name): (r.payloads, r.malformed, r.loaded) for r in log.collect()})
+    first = {("2024-01-01", "posts"): (2, 1, 1), ("2024-01-01", "articles"): (1, 0, 1), ("2024-01-02", "articles"): (1, 0, 1)}
+    assert logs == [first, first, {("2024-01-01", "posts"): (3, 1, 2), ("2024-01-01", "articles"): (2, 0, 1)}]
+    table = lambda name: store.read_latest_parts(spark, f"{tmp_path}/{name}", "load_date").collect()
+    assert {(str(r.load_date), r.title) for r in table("articles")} == {("2024-01-01", "late headline"), ("2024-01-02", "next day")}
+    assert {r.post_id for r in table("posts")} == {"p1", "p2"} and [(r.payload_id, r.feed) for r in table("quarantine")] == [(2, "forum")]
+
+
+def test_settled_forecasts_and_their_log_are_one_commit(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, day, "r", "weekly", "?", "groovy", None, 0.5), (day, day, "s", "weekly", "?", "peaceful", None, 0.4),
+            (day, day + dt.timedelta(days=30), "r", "monthly", "?", "groovy", None, 0.3), (day, day, "r", None, "groovy", "groovy", True, 0.9)]
+    log = spark.createDataFrame(rows, "week_start date, target_date date, region string, period string, actual_mood string, "
+                                      "predicted_mood string, correct boolean, confidence double")
+    actuals = spark.createDataFrame([(day, "groovy")], "week_start date, actual_mood string")
+    jobs.start_forecasts(log, str(tmp_path))
+    (tmp_path / "version=1").mkdir()  # what a run that failed leaves behind
+    for run in range(3):
+        updated = jobs.settle_and_log(spark, str(tmp_path), actuals, dt.date(2024, 1, 15))
+        assert updated.where("validated").count() == (2 if run == 0 else 0)
+        assert {(r.region, r.period): r.correct for r in jobs.read_forecasts(spark, str(tmp_path)).collect()} == {
+            ("r", "weekly"): True, ("s", "weekly"): False, ("r", "monthly"): None, ("r", None): True}
+        assert sorted((r.region, r.correct, r.rolling_8w_acc, r.rolling_8w_n) for r in jobs.read_accuracy_log(spark, str(tmp_path)).collect()) == [
+            ("r", True, 0.5, 2), ("s", False, 0.5, 2)]
+
+
+def test_articles_are_scored_once_a_date(spark, tmp_path):
+    def scorer():
+        return lambda texts: pd.DataFrame([[0.1 * i for i in range(7)]] * len(texts), columns=SCORES)
+
+    articles = lambda rows: spark.createDataFrame(rows, "date string, topic string, title string, description string")
+    first, second = [("2024-01-01", "t", "one", None)], [("2024-01-01", "t", "late", None), ("2024-01-08", "t", "two", None)]
+    for rows, fresh in (first, ["one"]), (first + second, ["two"]), (first + second, []):
+        found = jobs.score_and_rebuild(spark, articles(rows), scorer, f"{tmp_path}/scored", f"{tmp_path}/weekly")
+        assert [r.title for r in found.collect()] == fresh
+    weekly = store.read_current(spark, f"{tmp_path}/weekly").collect()
+    assert {(str(r.week_start), r.article_count) for r in weekly} == {("2024-01-01", 1), ("2024-01-08", 1)}
+
+
+def test_recent_accuracy_reads_the_log_first(spark, data_dir):
+    table = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+    log, forecasts = table("accuracy_log"), table("forecast_log")
+    found = validation.recent_accuracy(log, forecasts, 5).collect()
+    assert [r.week_start for r in found] == [r.week_start for r in log.orderBy(F.desc("week_start")).limit(5).collect()]
+    found = validation.recent_accuracy(log.limit(0), forecasts.withColumn("correct", F.lit(True))).collect()
+    assert found and all(r.period and r.correct is not None and r.rolling_8w_n is None for r in found)
+
+
 def test_failed_checks_end_the_daily_run(spark, data_dir, tmp_path):
     table = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
     landed = {"posts": table("forum_posts"), "videos": table("video_stats"), "hot100": table("hot100_entries"),
