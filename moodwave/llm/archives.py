@@ -26,6 +26,10 @@ BUNDLE_BYTES = 128 << 20
 REVISIT_BYTES = 100
 #: Magic numbers of the seekable format: skippable frame and end of the seek table.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
+#: What a revisit has in common with its response.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Bytes of records that a task reads back.
+READ_BYTES = 32 << 20
 #: The pages carry no crawl time, which the format asks for.
 NO_DATE = "1970-01-01T00:00:00Z"
 
@@ -41,7 +45,8 @@ def record(page_id, url: str | None, payload: bytes, digest: str, refers_to) ->
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": NO_DATE,
-        "WARC-Target-URI": " ".join((url or "").split()),
+        "WARC-Target-URI": "".join((url or "").split()) or f"urn:page:{'' if page_id is None else page_id}",
+        "WARC-Profile": "" if refers_to is None else SAME_PAYLOAD,
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Refers-To": "" if refers_to is None else f"<urn:page:{refers_to}>",
         "Content-Type": "application/http; msgtype=response",
@@ -170,7 +175,10 @@ def read_archives(index: DataFrame) -> DataFrame:
                     rows.append(row)
                 yield records(rows)
 
-    return frames(index).repartition("bundle", "frame_offset").mapInPandas(read, RECORD)
+    # The rows to deal out are small, but what they stand for is not.
+    size = index.agg(F.sum("record_bytes")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // READ_BYTES + 1)
+    return frames(index).repartition(tasks, "bundle", "frame_offset").mapInPandas(read, RECORD)
 
 
 def read_records(located: DataFrame) -> DataFrame:

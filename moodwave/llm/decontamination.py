@@ -176,18 +176,20 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.
     ``score`` is the alignment score as a share of a perfect copy's (1.0), and every
     document that reaches ``min_score`` is found; items of up to three words count only in full.
     ``seed_hits`` counts the rare word pairs found and ``passage`` holds the words around
-    them.  Documents or items with null ids stay distinct rows; null texts and
-    texts without words match nothing.  Of items with a repeated id, the greatest text counts.
+    them.  Every distinct item text is searched, whatever its id: documents and items with null or repeated ids
+    give rows like others.  Null texts and texts without words match nothing.
     """
     lower = F.lower(F.col("text")).cast("binary").alias("text")
     texts = docs.select("doc_id", lower).where("text is not null")
-    wanted = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.max("text").alias("text"))
-    size = wanted.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    wanted = benchmark.where("text is not null").select("item_id", F.xxhash64("text").alias("text_key"), "text").distinct()
+    distinct = wanted.select("text_key", "text").distinct()
+    size = distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     result = None
     for k in range(blocks):
-        rows = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).select("item_id", lower).collect()
-        items = {r.item_id: words for r in rows if (words := words_of(bytes(r.text)))}
+        rows = distinct.where(F.pmod("text_key", F.lit(blocks)) == k).select("text_key", lower).collect()
+        items = {r.text_key: words for r in rows if (words := words_of(bytes(r.text)))}
         found = search_block(texts, items, min_score)
         result = found if result is None else result.unionByName(found)
-    return result
+    found = result.withColumnRenamed("item_id", "text_key").join(wanted.drop("text"), "text_key")
+    return found.select("doc_id", "item_id", "score", "seed_hits", "passage")

@@ -106,6 +106,13 @@ def test_benchmark_leaks(spark):
     assert all((r.score == 1) == (r.item_id != 3) for r in found)
 
 
+def test_items_with_null_and_repeated_ids_are_all_searched(spark):
+    items = [prose(300 + i, 30, 3000) for i in range(4)]
+    benchmark = spark.createDataFrame([(1, items[0]), (1, items[1]), (None, items[2]), (None, items[3]), (2, items[3]), (2, items[3])], "item_id long, text string")
+    found = decontamination.benchmark_leaks(documents(spark, [f"{prose(i, 60)} {t}" for i, t in enumerate(items)]), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id or 0) for r in found) == [(0, 1), (1, 1), (2, 0), (3, 0), (3, 2)]
+
+
 def test_every_edited_copy_that_scores_enough_is_found(spark):
     items = [prose(200 + i, n, 3000).split() for i, n in enumerate([3, 4, 5, 7, 12, 20, 40, 100])]
     edits = [lambda w: w, *(lambda w, k=k: edited(" ".join(w), k).split() for k in (3, 4, 5)),

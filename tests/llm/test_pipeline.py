@@ -32,3 +32,18 @@ def test_null_and_repeated_ids_are_decided_by_text(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = stage(spark, docs, str(tmp_path))
     assert sorted(((r.doc_id or 0, r.text) for r in docs.collect())) == sorted([(1, a), (0, b), (2, c), (3, d)])
+
+
+def test_other_columns_and_empty_tables(spark, tmp_path):
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(12)]
+    names = ["text_key", "first_id", "shard", "slot", "row", "component_id", "size", "copies", "item_id", "count"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    rows = [(i, t, "en", "s", 1, *["x"] * len(names)) for i, t in enumerate([*texts, texts[0], "..."])]
+    for folder, some in ("some", rows), ("none", []):
+        spark.createDataFrame(some, schema).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/{folder}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/some").collect()
+    assert {r.doc_id for r in found} <= set(range(12)) and len(found) >= 12 and {(r.row, r.size) for r in found} == {("x", "x")}
+    assert sorted(r.slot * 40 + r.shard for r in found) == list(range(len(found)))
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
