@@ -21,7 +21,7 @@ def by_text(docs: DataFrame) -> DataFrame:
 
 def without_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose text key is not among the ids of ``keys``."""
-    return docs.join(keys.select(F.col("doc_id").alias("text_key")), F.xxhash64("text") == F.col("text_key"), "left_anti")
+    return docs.alias("d").join(keys.alias("k"), F.xxhash64("d.text") == F.col("k.doc_id"), "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,28 +45,31 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     first = stored(first, "first-of-components")
 
     def among(rows: DataFrame) -> DataFrame:
-        rows = rows.select(F.col("doc_id").alias("first_id"), "text_key")
-        return docs.join(rows, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.xxhash64("text") == F.col("text_key")), "left_semi")
+        same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.xxhash64("d.text") == F.col("r.text_key"))
+        return docs.alias("d").join(rows.alias("r"), same, "left_semi")
 
     repeated = among(first.where("count > 1")).groupBy("doc_id", F.xxhash64("text")).agg(F.min(F.struct(*docs.columns)).alias("row"))
     return among(first.where("count = 1")).unionByName(repeated.select("row.*"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, exact or edited."""
+    """Drop documents that hold a benchmark item, exact or edited; null texts hold none."""
     leaks = decontamination.benchmark_leaks(by_text(docs), read_table(spark, sf_dir, "benchmark"))
     return without_texts(docs, stored(leaks.select("doc_id").distinct(), "benchmark-leaks"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    Documents without a source are one source; those without words are as likely to stay as others.
+    """
     mix = mixing.mix_sources(docs).where("copies > 0")
     return mix.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and slot in a reproducible global shuffle."""
-    return sharding.assign_shards(docs, "doc_id", shards=40).select("row.*", "shard", "slot")
+    """Give every document its shard and slot in a reproducible global shuffle, in place of columns of these names."""
+    return sharding.assign_shards(docs.drop("shard", "slot"), "doc_id", shards=40).select("row.*", "shard", "slot")
 
 
 STAGES = [
