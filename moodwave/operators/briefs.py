@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from moodwave.functions.labels import finite
 from moodwave.functions.text import key_form
 from moodwave.operators.picks import first_per_key
+from moodwave.operators.vectors import split_current
+from moodwave.schemas import FEATURES
 
 SIMILAR_SCHEMA = "array<struct<title:string,artist:string,score:double>>"
 PROFILE_FEATURES = ["tempo", "energy", "danceability", "valence", "acousticness", "instrumentalness",
@@ -59,6 +61,38 @@ def neighbour_profile_by_track(log: DataFrame, history: DataFrame, features=PROF
     return out.select("generation_id", F.coalesce("neighbours", F.lit(0)).alias("neighbours"), *features)
 
 
+def neighbour_means(keys: DataFrame, rows: DataFrame, features=FEATURES) -> DataFrame:
+    """generation_id and ``means``: each feature's mean over all rows of the listed neighbours, null where none has it.
+
+    Rows are summed per track first, so a track on many charts is joined once.
+    """
+    sums = rows.select(key_form("title").alias("title_key"), key_form("artist").alias("artist_key"), *[finite(f).alias(f) for f in features])
+    sums = sums.groupBy("title_key", "artist_key").agg(*[F.struct(F.sum(f).alias("total"), F.count(f).alias("n")).alias(f) for f in features])
+    mean = lambda f: F.try_divide(F.sum(f"{f}.total"), F.sum(f"{f}.n"))
+    return keys.join(sums, ["title_key", "artist_key"]).groupBy("generation_id").agg(F.array(*[mean(f) for f in features]).alias("means"))
+
+
+def audio_profiles(log: DataFrame, history: DataFrame, centroids: DataFrame) -> DataFrame:
+    """The audio ``profile`` of each brief, and its ``source``.
+
+    It is the mean of the brief's neighbours over their ``history`` rows or, if these lack all features, over the ``current`` week's
+    rows; a feature without a mean comes from the centroid of the brief's mood, or is 0.5.  Where the neighbours have no tempo,
+    the profile is that ``centroid``, or null.  ``centroids`` has mood_archetype and ``raw``.
+    """
+    current, past = split_current(history)
+    keys = neighbour_keys(log)
+    means = lambda rows, name: neighbour_means(keys, rows).withColumnRenamed("means", name)
+    rows = (log.select("generation_id", "mood_archetype").join(means(past, "_past"), "generation_id", "left")
+            .join(means(current, "_now"), "generation_id", "left").join(centroids.select("mood_archetype", "raw"), "mood_archetype", "left"))
+    known = F.coalesce(F.exists("_past", lambda x: x.isNotNull()), F.lit(False))
+    rows = rows.withColumn("_means", F.when(known, F.col("_past")).otherwise(F.col("_now")))
+    found = F.get("_means", F.lit(FEATURES.index("tempo"))).isNotNull()
+    filled = F.transform("_means", lambda x, i: F.coalesce(x, F.get("raw", i), F.lit(0.5)))
+    return rows.select("generation_id", "mood_archetype",
+                       F.when(~found, "centroid").when(known, "history").otherwise("current").alias("source"),
+                       F.when(found, filled).otherwise(F.col("raw")).alias("profile"))
+
+
 def media_history_index(log: DataFrame) -> DataFrame:
     """Archived files (``date_region_period.wav``) with the newest log row of
     their (region, period), whatever its date."""

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from moodwave.operators import describe, emotions, quality, serving, validation, vectors
+from moodwave.operators import briefs, describe, emotions, quality, serving, validation, vectors
 from moodwave.plans import loading, daily, daily_run, jobs
 from moodwave.schemas import FEATURES, SCORES
 from moodwave.sources import landing, store
@@ -149,6 +149,25 @@ def test_recent_accuracy_reads_the_log_first(spark, data_dir):
     assert found and all(r.period and r.correct is not None and r.rolling_8w_n is None for r in found)
 
 
+def test_audio_profiles_fall_back(spark):
+    """Each brief takes its profile from another place."""
+    row = lambda week, title, tempo, energy: (week, title, "a", *[{"tempo": tempo, "energy": energy}.get(f) for f in FEATURES])
+    history = spark.createDataFrame([
+        row(1, "Old", 100.0, 0.1), row(1, "old ", 200.0, float("nan")), row(2, "Old", 900.0, 0.9), row(1, "Other", 300.0, None),
+        row(2, "New", 50.0, None), row(1, "Slow", None, 0.3), row(2, "Slow", 70.0, 0.4)],
+        "week_number long, title string, artist string, " + ", ".join(f"{f} double" for f in FEATURES))
+    similar = lambda *titles: "[" + ",".join('{"title":"%s","artist":"A","score":1}' % t for t in titles) + "]"
+    log = spark.createDataFrame([
+        ("history", "groovy", similar("OLD", "Old", "Other")), ("current", None, similar("New")), ("no tempo", "groovy", similar("Slow")),
+        ("unknown", "groovy", similar("Nothing")), ("nothing", None, None)], "generation_id string, mood_archetype string, similar_tracks_json string")
+    centroids = spark.createDataFrame([("groovy", [float(i) for i in range(len(FEATURES))])], "mood_archetype string, raw array<double>")
+    found = {r.generation_id: (r.source, r.profile) for r in briefs.audio_profiles(log, history, centroids).collect()}
+    raw = [float(i) for i in range(len(FEATURES))]
+    assert found["history"] == ("history", [200.0 if f == "tempo" else 0.1 if f == "energy" else raw[i] for i, f in enumerate(FEATURES)])
+    assert found["current"] == ("current", [50.0 if f == "tempo" else 0.5 for f in FEATURES])
+    assert found["no tempo"] == found["unknown"] == ("centroid", raw) and found["nothing"] == ("centroid", None)
+
+
 def test_failed_checks_end_the_daily_run(spark, data_dir, tmp_path):
     table = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
     landed = {"posts": table("forum_posts"), "videos": table("video_stats"), "hot100": table("hot100_entries"),
