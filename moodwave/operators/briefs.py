@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from moodwave.functions.labels import finite
 from moodwave.functions.text import key_form
 from moodwave.operators.picks import first_per_key
-from moodwave.operators.vectors import split_current
 from moodwave.schemas import FEATURES
 
 SIMILAR_SCHEMA = "array<struct<title:string,artist:string,score:double>>"
@@ -79,7 +78,8 @@ def audio_profiles(log: DataFrame, history: DataFrame, centroids: DataFrame) ->
     rows; a feature without a mean comes from the centroid of the brief's mood, or is 0.5.  Where the neighbours have no tempo,
     the profile is that ``centroid``, or null.  ``centroids`` has mood_archetype and ``raw``.
     """
-    current, past = split_current(history)
+    newest = F.coalesce(F.col("week_number") == history.select(F.max("week_number")).scalar(), F.lit(False))
+    current, past = history.where(newest), history.where(~newest)
     keys = neighbour_keys(log)
     means = lambda rows, name: neighbour_means(keys, rows).withColumnRenamed("means", name)
     rows = (log.select("generation_id", "mood_archetype").join(means(past, "_past"), "generation_id", "left")
