@@ -58,3 +58,8 @@ def sunday_week(c) -> Column:
 def parse_instant(c) -> Column:
     """An ISO-8601 time with offset (``Z`` or ``+00:00``) or a bare date; null if unreadable."""
     return F.try_to_timestamp(_col(c))
+
+
+def utc_day(c) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / 86_400_000_000).cast("int"))

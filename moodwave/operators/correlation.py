@@ -10,7 +10,7 @@ from moodwave.operators.moods import zscore_dominant
 from moodwave.schemas import AUDIO_MEANS, MOODS, SHARES, SIGNALS
 
 
-def impute_group_mean(df: DataFrame, cols, by: str) -> DataFrame:
+def impute_group_mean(df: DataFrame, cols, by) -> DataFrame:
     """Fill nulls with the group mean of the column, or 0 if the group has none."""
     w = Window.partitionBy(by)
     return df.select(*[
@@ -18,7 +18,7 @@ def impute_group_mean(df: DataFrame, cols, by: str) -> DataFrame:
         for c in df.columns])
 
 
-def weekly_features(regional: DataFrame, signals: DataFrame) -> DataFrame:
+def weekly_features(regional: DataFrame, signals: DataFrame, snapshot: tuple[str, ...] = (), tie: float = 0.0) -> DataFrame:
     """One row per regional week with the week's news signals.
 
     News is not regional, so the weekly signals (one row per week) are
@@ -26,14 +26,14 @@ def weekly_features(regional: DataFrame, signals: DataFrame) -> DataFrame:
     under the threshold and shuffles otherwise.  The dominant mood is
     recomputed from the stored shares; missing signals take the region mean
     (0 if none); a missing dominant emotion becomes ``neutral``;
-    ``imputed`` marks weeks with no news.
+    ``imputed`` marks weeks with no news.  Rows of different ``snapshot`` values have nothing to do with each other.
     """
-    news = signals.select("week_start", *SIGNALS, "dominant_emotion", F.lit(True).alias("_news"))
-    joined = regional.select("week_start", "region", *SHARES).join(news, "week_start", "left")
-    joined = zscore_dominant(joined)
-    joined = impute_group_mean(joined, SIGNALS, "region")
+    news = signals.select("week_start", *snapshot, *SIGNALS, "dominant_emotion", F.lit(True).alias("_news"))
+    joined = regional.select("week_start", "region", *snapshot, *SHARES).join(news, ["week_start", *snapshot], "left")
+    joined = zscore_dominant(joined, ["region", *snapshot], tie=tie)
+    joined = impute_group_mean(joined, SIGNALS, ["region", *snapshot])
     return joined.select(
-        "week_start", "region", *SIGNALS,
+        "week_start", "region", *snapshot, *SIGNALS,
         F.coalesce("dominant_emotion", F.lit("neutral")).alias("dominant_emotion"),
         *SHARES, "dominant_mood", F.col("_news").isNull().alias("imputed"))
 
@@ -71,6 +71,29 @@ def correlate(features: DataFrame, xs=SIGNALS, ys=SHARES, by: str = "region", mi
         F.col("n").cast("bigint").alias("weeks_compared"))
 
 
+def lead_lag(regional: DataFrame, signals: DataFrame, lags: int = 4, min_n: int = 3) -> DataFrame:
+    """Whether news leads moods: r and p of each signal with each mood share 0 to ``lags`` weeks later, per region.
+
+    Only weeks that both sides have are paired.  So many tests find some small p-values by chance, so ``p_adjusted``
+    holds the share of false finds among all rows of the region with a p-value up to this one
+    (Benjamini and Hochberg), and ``significant`` goes by it.
+    """
+    later = F.explode(F.sequence(F.lit(0), F.lit(lags)))
+    news = signals.select("week_start", later.alias("lag_weeks"), *SIGNALS).withColumn(
+        "week_start", F.date_add("week_start", 7 * F.col("lag_weeks")))
+    paired = regional.select("week_start", "region", *SHARES).join(news, "week_start")
+    stats = _pairs(paired, ["region", "lag_weeks"], SIGNALS, SHARES).groupBy("region", "lag_weeks", "emotion", "mood_col").agg(
+        safe_pearson("x", "y").alias("pearson_r"), pair_count("x", "y").alias("weeks_compared"))
+    tests = stats.where((F.col("weeks_compared") >= min_n) & F.col("pearson_r").isNotNull()).withColumn(
+        "p_value", t_test_p("pearson_r", "weeks_compared"))
+    region = Window.partitionBy("region")
+    expected = F.count("*").over(region) * F.col("p_value") / F.count("*").over(region.orderBy("p_value"))
+    tests = tests.withColumn("_share", expected).withColumn(
+        "p_adjusted", F.least(F.min("_share").over(region.orderBy(F.desc("p_value"))), F.lit(1.0)))
+    return tests.select("region", "emotion", F.regexp_replace("mood_col", "_pct$", "").alias("mood_archetype"), "lag_weeks",
+                        "weeks_compared", "pearson_r", "p_value", "p_adjusted", (F.col("p_adjusted") < 0.05).alias("significant"))
+
+
 def correlation_matrix(corr: DataFrame, region: str) -> DataFrame:
     """One region's r as an emotion-by-mood grid with title-cased labels."""
     one = corr.filter(F.col("region") == region)

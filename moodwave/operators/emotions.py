@@ -79,16 +79,21 @@ def weekly_emotions(scored: DataFrame, date_col: str = "date", topic_col: str =
     agg = base.groupBy("week_start", "topic").agg(
         F.count(F.lit(1)).alias("article_count"),
         *[F.avg(s).alias(m) for s, m in zip(SCORES, EMOTION_MEANS)])
-    agg = emotion_indices(agg)
-    agg = agg.withColumn("dominant_emotion", argmax_label(EMOTION_MEANS, EMOTIONS))
-    return agg.select("week_start", "topic", "article_count",
-                      *[F.round(c, 6).alias(c) for c in SIGNALS], "dominant_emotion")
+    return topic_signals(agg, "week_start", "topic")
 
 
-def weekly_signals(weekly: DataFrame) -> DataFrame:
+def topic_signals(means: DataFrame, *keys: str) -> DataFrame:
+    """The ten signals and the dominant emotion of unrounded mean scores, one row each."""
+    labelled = emotion_indices(means).withColumn("dominant_emotion", argmax_label(EMOTION_MEANS, EMOTIONS))
+    return labelled.select(*keys, "article_count", *[F.round(c, 6).alias(c) for c in SIGNALS], "dominant_emotion")
+
+
+def weekly_signals(weekly: DataFrame, *snapshot: str) -> DataFrame:
     """Collapse topics to one row per week: unweighted topic means of the ten
-    signals and the most common dominant emotion (alphabetically first on ties)."""
-    return weekly.groupBy("week_start").agg(
+    signals and the most common dominant emotion (alphabetically first on ties).
+
+    Columns named as ``snapshot`` tell apart several states of the same week."""
+    return weekly.groupBy("week_start", *snapshot).agg(
         *[F.avg(c).alias(c) for c in SIGNALS],
         F.mode("dominant_emotion", True).alias("dominant_emotion"))
 

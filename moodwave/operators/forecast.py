@@ -149,6 +149,11 @@ def train_forecaster(labelled: DataFrame, options: Boosting = Boosting(), folds:
     rows = (rows.withColumn("folds", F.coalesce(known, F.lit(0))).withColumn("fold", F.explode(trained)).where("fold <= folds")
             .select("region", "fold", "week_start", "target_mood", "weight", *FORECAST_FEATURES))
 
+    return fit_models(rows, options)
+
+
+def fit_models(rows: DataFrame, options: Boosting) -> DataFrame:
+    """The trees of one model per (region, fold), from weighted rows with the forecast features."""
     def fit(key: tuple, weeks: pd.DataFrame) -> pd.DataFrame:
         weeks = weeks.sort_values("week_start")
         trees = boosting.fit(weeks[FORECAST_FEATURES].to_numpy(float), weeks["target_mood"].to_numpy(str), weeks["weight"].to_numpy(float), options)
@@ -240,3 +245,42 @@ def evaluate_forecaster(labelled: DataFrame, options: Boosting = Boosting(), fol
     f1 = F.try_divide(2 * F.col("hits"), F.col("support") + F.col("predicted"))
     return counts.select("region", "mood_archetype", share("predicted").alias("precision"), share("support").alias("recall"),
                          f1.alias("f1"), "support").join(accuracy, "region")
+
+
+def refit_sizes(rows: int, first: int = 6) -> list[int]:
+    """After how many weeks to train a new model, so that none lacks more than a tenth of the weeks before its forecasts."""
+    sizes = [first]
+    while sizes[-1] * 10 // 9 + 1 < rows:
+        sizes.append(sizes[-1] * 10 // 9 + 1)
+    return sizes
+
+
+def backtest(labelled: DataFrame, options: Boosting = Boosting(), first: int = 6) -> DataFrame:
+    """Forecast every week after a region's ``first`` ones from earlier weeks only, beside the forecast that nothing changes.
+
+    A region's models grow with its history: each is trained on the first so many weeks and serves the weeks that follow,
+    until a tenth more have passed.  The number of models so grows with the logarithm of the weeks, and all are trained in one job.
+    """
+    weeks = Window.partitionBy("region").orderBy("week_start")
+    rows = stored(calendar_features(labelled).withColumn("before", F.row_number().over(weeks) - 1), "backtest-weeks")
+    # One number: the weeks of the longest region.
+    longest = rows.agg(F.max("before")).first()[0] or 0
+    sizes = F.array(*map(F.lit, refit_sizes(longest + 1, first)))
+    last = F.max("before").over(Window.partitionBy("region"))
+    trained = rows.withColumn("last", last).withColumn("fold", F.explode(F.filter(
+        sizes, lambda n: (n > F.col("before")) & (n <= F.col("last"))))).withColumn("model", F.struct("region", "fold"))
+    trees = stored(fit_models(sample_weights(trained, by="model").select(
+        "region", "fold", "week_start", "target_mood", "weight", *FORECAST_FEATURES), options), "backtest-models")
+    asked = rows.where(F.col("before") >= first).withColumn(
+        "fold", F.array_max(F.filter(sizes, lambda n: n <= F.col("before"))))
+    return predict(trees, asked).select(
+        "region", "week_start", F.col("target_mood").alias("actual_mood"), F.col("dominant_mood").alias("naive_mood"),
+        (F.col("dominant_mood") == F.col("target_mood")).alias("naive_correct"), "predicted_mood", "confidence",
+        (F.col("predicted_mood") == F.col("target_mood")).alias("correct"))
+
+
+def backtest_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Per region, how often the forecasts of a backtest came true, and how often the naive ones did."""
+    return forecasts.groupBy("region").agg(
+        F.count("*").alias("weeks"), F.avg(F.col("correct").cast("int")).alias("accuracy"),
+        F.avg(F.col("naive_correct").cast("int")).alias("naive_accuracy"))

@@ -51,13 +51,13 @@ def weekly_mood_shares(clusters: DataFrame, group: str = "chart_name",
                       *[F.round(a, 6).alias(a) for a in AUDIO_MEANS])
 
 
-def zscore_dominant(df: DataFrame, by: str = "region", moods=ZSCORE_MOODS, min_sd: float = 1e-4,
-                    out: str = "dominant_mood") -> DataFrame:
+def zscore_dominant(df: DataFrame, by="region", moods=ZSCORE_MOODS, min_sd: float = 1e-4,
+                    out: str = "dominant_mood", tie: float = 0.0) -> DataFrame:
     """Label each row with the mood whose share has the largest z-score.
 
     z uses the mean and sample deviation of the share over all rows of the
     group (a region's whole history); z is 0 when the deviation is null or at
-    most ``min_sd``.  The first mood wins ties.  The window runs over
+    most ``min_sd``.  The first mood wins ties, which are z-scores at most ``tie`` apart.  The window runs over
     already-aggregated weekly rows, a few hundred per region.
     """
     w = Window.partitionBy(by)
@@ -67,6 +67,9 @@ def zscore_dominant(df: DataFrame, by: str = "region", moods=ZSCORE_MOODS, min_s
         sd = F.stddev_samp(share).over(w)
         z = F.when(sd.isNull() | (sd <= min_sd), F.lit(0.0)).otherwise((share - F.avg(share).over(w)) / sd)
         zs.append(z)
+    if tie:
+        top = F.greatest(*zs)
+        zs = [F.when(z >= top - tie, top).otherwise(z) for z in zs]
     return df.withColumn(out, argmax_label(zs, moods))
 
 

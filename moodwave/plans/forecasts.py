@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwave.operators import briefs, validation
+from moodwave.operators import briefs, calibration, validation
 from moodwave.sources.tables import read_table
 
 
@@ -54,6 +54,13 @@ def neighbour_profile_by_track(spark: SparkSession, root: str) -> DataFrame:
                                              read_table(spark, root, "chart_history"))
 
 
+def recalibrate_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The forecasts still open, with the confidence that the accuracy log bears out."""
+    pending = read_table(spark, root, "forecast_log").where("period is not null and correct is null")
+    return calibration.recalibrate(read_table(spark, root, "accuracy_log"), pending).select(
+        "region", "period", "week_start", "target_date", "predicted_mood", "confidence", "calibrated_confidence")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the tables registered as views under their names.
 

@@ -39,8 +39,8 @@ def merge_counts(partials: DataFrame) -> DataFrame:
         F.max("last_ingested_at").alias("last_ingested_at"))
 
 
-def news_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """The news table at ``path`` (a folder, or one Parquet file) as a stream."""
+def table_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """The table at ``path`` (a folder, or one Parquet file) as a stream."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -57,7 +57,7 @@ def run_topic_counts(spark: SparkSession, source: str, state: str, checkpoint: s
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial_counts(batch).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
-    query = (news_stream(spark, source, schema).writeStream.foreachBatch(write_batch)
+    query = (table_stream(spark, source, schema).writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from moodwave.plans import feeds, forecasts, streams, tables
+from moodwave.plans import feeds, forecasts, songs, streams, tables
 from tests.oracle import assert_matches
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (forecasts.neighbour_profile_by_track, forecasts.NEIGHBOUR_PROFILE_SQL, False),
     (forecasts.due_periods, forecasts.DUE_PERIODS_SQL, False),
     (streams.stream_weekly_topic_counts, streams.WEEKLY_TOPIC_COUNTS_SQL, False),
+    (streams.stream_video_gains, streams.VIDEO_GAINS_SQL, False),
+    (songs.chart_runs, songs.CHART_RUNS_SQL, False),
 ]
 
 
