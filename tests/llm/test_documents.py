@@ -8,8 +8,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from moodwave.llm import (decontamination, graphs, languages, masked_lm, mixing, near_duplicates, repeated_passages,
-                          sharding)
+from moodwave.llm import decontamination, languages, masked_lm, mixing, near_duplicates, repeated_passages, sharding
+from moodwave.operators import graphs
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 EMPTY_CASES = [None, "", " \t\n", "...", "one"]
@@ -148,6 +148,37 @@ def brute_targets(sizes, weights=(3, 1, 2)):
     return target
 
 
+def brute_sample(docs, rest):
+    """The documents that a sample of ``rest`` words takes, from (doc_id, size, draw): chances by bisection, then ranks in order."""
+    chance = lambda factor, size: min(1.0, factor * 2.0 ** size.bit_length())
+    low, high = 0.0, 1.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(chance(middle, n) * n for _, n, _ in docs) < rest else (low, middle)
+    odds = lambda p: p / (1 - p)
+    sure = {i for i, n, _ in docs if n and chance(high, n) > 1 - 1e-9}
+    ranks = sorted((odds(draw) / odds(chance(high, max(n, 1))), i, n) for i, n, draw in docs if i not in sure)
+    words, taken = sum(n for i, n, _ in docs if i in sure), set(sure)
+    for _, i, n in ranks:
+        if words + n / 2 > rest:
+            break
+        words += n
+        taken.add(i)
+    return taken
+
+
+def test_mix_takes_the_documents_of_least_rank(spark):
+    texts = [prose(i, 2 + i * i % 300) for i in range(150)] + [prose(1, 3000), prose(2, 2500)]
+    docs = documents(spark, texts, ["a"])
+    draws = {r.doc_id: r.draw for r in docs.select("doc_id", mixing.random_draw(F.col("doc_id"), 1).alias("draw")).collect()}
+    sizes = [len(t.split()) for t in texts]
+    for share in (0.05, 0.4, 0.9, 1.3):
+        copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs, share=share).select("row.doc_id", "copies").collect()}
+        expected = brute_sample([(i, n, draws[i]) for i, n in enumerate(sizes)], (share % 1) * sum(sizes))
+        assert {i for i, c in copies.items() if c > int(share)} == expected
+        assert set(copies.values()) == {int(share), int(share) + 1}
+
+
 def test_mix_meets_its_targets(spark):
     texts = [prose(i, 5 + i * 7 % 90) for i in range(400)] + EMPTY_CASES
     docs = documents(spark, texts, ["b", "a", "a", None, "é", "a", "Z"])
