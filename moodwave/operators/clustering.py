@@ -48,7 +48,8 @@ def fit_kmeans(rows: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 10
     """Fit k-means for each k (best of ``starts`` seeds by training cost) and
     keep the k with the best silhouette over all rows; the smaller k wins
     ties.  The fits of one k run side by side.  Returns (k, model, silhouette)."""
-    rows = rows.cache()
+    # The fits read the rows about a thousand times, so only the vectors are kept in memory.
+    rows = rows.select(features_col).cache()
     n = rows.count()
     evaluator = ClusteringEvaluator(featuresCol=features_col, predictionCol="cluster_id")
     best = None
