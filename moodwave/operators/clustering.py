@@ -2,22 +2,28 @@
 number of clusters chosen by silhouette, and clusters named by mood scores.
 
 Clustering runs on every complete chart row (a track on several charts or
-weeks counts each time), as MLlib ``KMeans`` over a vector column; only the
-k centroids (at most 7) and their mood scores reach the driver.
+weeks counts each time).  All numbers of clusters and all starts are fitted side by
+side, so that a pass over the rows serves every fit; only centroids and sums per
+cluster reach the driver.
 """
 
 from __future__ import annotations
 
-from multiprocessing.pool import ThreadPool
+from collections.abc import Callable, Iterator
+from functools import reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwave.operators.vectors import standardize
 from moodwave.schemas import FEATURES, MOODS
+from moodwave.session import spread
+
+#: Rows of a matrix, few enough for a processor's cache.
+BLOCK = 512
 
 
 def _clamp(x: Column) -> Column:
@@ -43,30 +49,146 @@ def mood_scores(valence: Column, energy: Column, dance: Column, acoustic: Column
     }
 
 
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of equally long vectors as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def vector_blocks(rows: DataFrame, vector: str) -> DataFrame:
+    """The vectors as matrices of at most ``BLOCK`` rows, each with a number of its own."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK):
+                x = matrix(batch.column(0)[start:start + BLOCK])
+                yield pa.RecordBatch.from_pydict({"rows": [len(x)], "block": [x.tobytes()]})
+
+    blocks = spread(rows.select(vector)).mapInArrow(pack, "rows long, block binary")
+    return blocks.withColumn("nth", F.monotonically_increasing_id())
+
+
+def over_blocks(blocks: DataFrame, measure: Callable, merge: Callable) -> np.ndarray:
+    """``measure(matrix, number)`` of all blocks, merged within each task and then across tasks.
+
+    A measure has a few numbers per cluster or fit, however many rows there are.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            for rows, block, nth in zip(batch["rows"], batch["block"], batch["nth"]):
+                found = measure(np.frombuffer(block).reshape(rows, -1), nth)
+                total = found if total is None else merge(total, found)
+        if total is not None:
+            yield pd.DataFrame({"width": [total.shape[1]], "total": [total.tobytes()]})
+
+    parts = blocks.mapInPandas(run, "width long, total binary").collect()
+    return reduce(merge, [np.frombuffer(p["total"]).reshape(-1, p["width"]) for p in parts])
+
+
+def distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distance of each center (rows) to each vector of x (columns), less the vector's own square."""
+    return np.column_stack([(centers ** 2).sum(axis=1), -2 * centers]) @ np.column_stack([np.ones(len(x)), x]).T
+
+
+def draw_centers(blocks: DataFrame, sizes: list[int], seed: int) -> list[np.ndarray]:
+    """First centers of a fit of each size, by k-means++: each is a row drawn with a chance in proportion to its
+    squared distance from the fit's centers so far.
+
+    Every row waits for a random time, shorter the greater its chance, and the first one is drawn.
+    """
+    fits: list[list[np.ndarray]] = [[] for _ in sizes]
+    for turn in range(max(sizes)):
+        growing = [fit for fit, k in zip(fits, sizes) if k > turn]
+        centers = np.array(growing)
+
+        def first(x: np.ndarray, nth: int) -> np.ndarray:
+            chance = np.ones((len(centers), len(x)))
+            if turn:
+                far = distances(x, centers.reshape(-1, x.shape[1])).reshape(len(centers), turn, len(x))
+                chance = np.maximum((x ** 2).sum(axis=1) + far.min(axis=1), 0)
+            wait = np.random.default_rng([seed, turn, nth]).exponential(size=chance.shape)
+            wait = np.divide(wait, chance, out=np.full(chance.shape, np.inf), where=chance > 0)
+            return np.column_stack([wait.min(axis=1), x[wait.argmin(axis=1)]])
+
+        drawn = over_blocks(blocks, first, lambda a, b: np.where(a[:, :1] <= b[:, :1], a, b))
+        for fit, center in zip(growing, drawn[:, 1:]):
+            fit.append(center)
+    return [np.array(fit) for fit in fits]
+
+
+def cluster_sums(blocks: DataFrame, fits: list[np.ndarray]) -> list[np.ndarray]:
+    """For each fit, the number of rows nearest to each center, the sum of their squares and the sum of their vectors."""
+    centers, ends = np.concatenate(fits), np.cumsum([len(c) for c in fits])
+
+    def sums(x: np.ndarray, _) -> np.ndarray:
+        far = distances(x, centers)
+        member = np.empty(far.shape)
+        for start, end in zip([0, *ends], ends):
+            nearest = far[start:end] == far[start:end].min(axis=0)
+            if np.count_nonzero(nearest) > len(x):
+                # The first of equally near centers.
+                nearest &= nearest.cumsum(axis=0) == 1
+            member[start:end] = nearest
+        return member @ np.column_stack([np.ones(len(x)), (x ** 2).sum(axis=1), x])
+
+    return np.split(over_blocks(blocks, sums, np.add), ends[:-1])
+
+
+def costs(centers: np.ndarray, sums: np.ndarray) -> float:
+    """The squared distances of all rows to their centers, summed."""
+    n, squares, vectors = sums[:, 0], sums[:, 1], sums[:, 2:]
+    return float((squares + n * (centers ** 2).sum(axis=1) - 2 * (centers * vectors).sum(axis=1)).sum())
+
+
+def silhouettes(blocks: DataFrame, fits: list[np.ndarray], sums: list[np.ndarray]) -> np.ndarray:
+    """The mean silhouette of all rows for each fit, by squared distances; ``sums`` are those of ``cluster_sums``."""
+    def total(x: np.ndarray, _) -> np.ndarray:
+        square, at, out = (x ** 2).sum(axis=1), np.arange(len(x)), []
+        for centers, s in zip(fits, sums):
+            own, n = distances(x, centers).argmin(axis=0), np.maximum(s[:, :1], 1)
+            # The mean squared distance to the rows of each cluster follows from their sums.
+            mean = np.where(s[:, :1] > 0, square + s[:, 1:2] / n - 2 * (s[:, 2:] / n) @ x.T, np.inf)
+            inside = mean[own, at] * n[own, 0] / np.maximum(n[own, 0] - 1, 1)
+            mean[own, at] = np.inf
+            outside = mean.min(axis=0)
+            known = (n[own, 0] > 1) & np.isfinite(outside) & (np.maximum(inside, outside) > 0)
+            out.append([((outside - inside)[known] / np.maximum(inside, outside)[known]).sum()])
+        return np.array(out)
+
+    return over_blocks(blocks, total, np.add)[:, 0] / sums[0][:, 0].sum()
+
+
 def fit_kmeans(rows: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 10, max_iter: int = 20,
-               features_col: str = "features"):
-    """Fit k-means for each k (best of ``starts`` seeds by training cost) and
-    keep the k with the best silhouette over all rows; the smaller k wins
-    ties.  The fits of one k run side by side.  Returns (k, model, silhouette)."""
-    # The fits read the rows about a thousand times, so only the vectors are kept in memory.
-    rows = rows.select(features_col).cache()
-    n = rows.count()
-    evaluator = ClusteringEvaluator(featuresCol=features_col, predictionCol="cluster_id")
-    best = None
-    for k in ks:
-        if k >= n:
-            break
-        with ThreadPool(starts) as pool:
-            fits = pool.map(lambda s: KMeans(k=k, seed=seed + s, maxIter=max_iter, featuresCol=features_col,
-                                             predictionCol="cluster_id").fit(rows), range(starts))
-        model = min(fits, key=lambda m: m.summary.trainingCost)
-        score = evaluator.evaluate(model.transform(rows))
-        if best is None or score > best[2]:
-            best = (k, model, score)
-    rows.unpersist()
-    if best is None:
+               vector: str = "vector", tolerance: float = 1e-4) -> tuple[int, np.ndarray, float]:
+    """Fit k-means for each k (best of ``starts`` starts by cost) and keep the k with the best silhouette
+    over all rows; the smaller k wins ties.  Returns (k, centers, silhouette)."""
+    blocks = vector_blocks(rows, vector).cache()
+    n = blocks.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    ks = [k for k in ks if k < n]
+    if not ks:
         raise ValueError(f"{n} complete rows are too few to cluster")
-    return best
+    fits = draw_centers(blocks, [k for k in ks for _ in range(starts)], seed)
+    sums = cluster_sums(blocks, fits)
+    for _ in range(max_iter):
+        # A center without rows stays where it is.
+        moved = [np.where(s[:, :1] > 0, s[:, 2:] / np.maximum(s[:, :1], 1), c) for c, s in zip(fits, sums)]
+        still = all(((a - b) ** 2).sum(axis=1).max() <= tolerance ** 2 for a, b in zip(fits, moved))
+        fits, sums = moved, cluster_sums(blocks, moved)
+        if still:
+            break
+    best = [min(range(i, i + starts), key=lambda j: costs(fits[j], sums[j])) for i in range(0, len(fits), starts)]
+    scores = silhouettes(blocks, [fits[i] for i in best], [sums[i] for i in best])
+    blocks.unpersist()
+    top = int(scores.argmax())
+    return ks[top], fits[best[top]], float(scores[top])
+
+
+def nearest_center(vector: str, centers: np.ndarray) -> Column:
+    """The number of the center nearest to a vector."""
+    @F.arrow_udf("long")
+    def number(vectors: pa.Array) -> pa.Array:
+        return pa.array(distances(matrix(vectors), centers).argmin(axis=0))
+
+    return number(vector)
 
 
 def name_clusters(assigned: DataFrame, k: int, moods=MOODS) -> dict[int, str]:
@@ -98,13 +220,13 @@ def name_clusters(assigned: DataFrame, k: int, moods=MOODS) -> dict[int, str]:
 def cluster_tracks(history: DataFrame, ks=range(3, 8), seed: int = 42, starts: int = 10, features=FEATURES):
     """Chart rows with ``cluster_id`` and ``mood_archetype``, plus the chosen k
     and its silhouette.  Rows lacking a feature are not clustered."""
-    rows = standardize(history, None, features).withColumn("features", array_to_vector("vector"))
-    k, model, silhouette = fit_kmeans(rows, ks, seed, starts)
-    assigned = model.transform(rows).withColumn("cluster_id", F.col("cluster_id").cast("bigint"))
+    rows = standardize(history, None, features)
+    k, centers, silhouette = fit_kmeans(rows, ks, seed, starts)
+    assigned = rows.withColumn("cluster_id", nearest_center("vector", centers))
     names = name_clusters(assigned, k)
     mapping = F.create_map(*[x for c, m in names.items() for x in (F.lit(c), F.lit(m))])
     out = assigned.withColumn("mood_archetype", F.element_at(mapping, F.col("cluster_id")))
-    return out.drop("features", "vector"), k, silhouette
+    return out.drop("vector"), k, silhouette
 
 
 CLUSTER_COLUMNS = ["title", "artist", "week_start", "chart_name", "rank", "genre", "cluster_id", "mood_archetype",

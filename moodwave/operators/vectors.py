@@ -195,6 +195,14 @@ def labelled_positions(history: DataFrame, labelled_history: DataFrame) -> DataF
     return keyed.join(labelled_history.select(*pos, "mood_archetype"), pos)
 
 
+def labelled_rows(history: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The ``labelled_positions`` of the history by these clusters.
+
+    Tracks are chosen by a few columns, so that features cross a shuffle only for the rows of chosen positions."""
+    places = history.select("title", "artist", "week_start", "chart_name", "rank", "itunes_track_id", "tempo")
+    return labelled_positions(history, label_history(places, clusters))
+
+
 def index_rows(labelled_history: DataFrame, params: DataFrame, features=FEATURES) -> DataFrame:
     """Vector-index rows for labelled tracks: id = MD5 of the track key.
 

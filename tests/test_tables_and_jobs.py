@@ -4,8 +4,13 @@ import datetime as dt
 import math
 import os
 import tempfile
+import uuid
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from moodwave.operators import briefs, clustering, quality, staging, validation, vectors
@@ -187,6 +192,31 @@ def test_versioned_table_round_trip(spark):
     assert store.versions(spark, root) == [0, 1] and store.read_current(spark, root).first().x == 2
 
 
+def test_fits_of_all_sizes_share_their_passes_over_the_rows(spark):
+    """One job per pass, not per fit; clusters as good as MLlib's, and the same silhouette."""
+    draw = np.random.default_rng(7)
+    x = np.concatenate([draw.normal(m, 1, (150, 3)) for m in ([0, 0, 0], [9, 0, 0], [0, 9, 0], [0, 0, 9])])
+    rows = spark.createDataFrame([(v.tolist(),) for v in x], "vector array<double>")
+    tracker, group = spark.sparkContext.statusTracker(), f"fits-{uuid.uuid4().hex}"
+    spark.sparkContext.setJobGroup(group, "all fits")
+    k, centers, silhouette = clustering.fit_kmeans(rows)
+    jobs = len(tracker.getJobIdsForGroup(group))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert k == 4 and jobs < 50
+    found = rows.withColumn("cluster", clustering.nearest_center("vector", centers)).withColumn("features", array_to_vector("vector"))
+    assert silhouette == pytest.approx(ClusteringEvaluator(predictionCol="cluster").evaluate(found))
+    cost = ((x[:, None] - centers) ** 2).sum(axis=2).min(axis=1).sum()
+    assert cost <= KMeans(k=4, seed=1).fit(found).summary.trainingCost * (1 + 1e-9)
+
+
+def test_clustering_takes_equal_rows_and_refuses_too_few(spark):
+    same = spark.createDataFrame([([1.0, 2.0],)] * 5, "vector array<double>")
+    k, centers, _ = clustering.fit_kmeans(same, starts=2)
+    assert k == 3 and (centers == [1.0, 2.0]).all()
+    with pytest.raises(ValueError, match="too few"):
+        clustering.fit_kmeans(same.limit(3))
+
+
 def test_clustering_finds_planted_groups(spark):
     rows = []
     for i in range(60):
