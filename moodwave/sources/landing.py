@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodwave.sources.store import folders
+from moodwave.sources.store import by_part, folders
 
 
 def landed_days(spark: SparkSession, root: str) -> list[str]:
@@ -29,7 +29,7 @@ def land_batches(rows: DataFrame, root: str, feed: str, day: str) -> None:
         landed = _landed(spark, root, rows.schema).join(days, F.col("day").eqNullSafe(F.col("_day")), "left_semi")
         rows = rows.exceptAll(landed.select(*rows.columns))
     fresh = rows.withColumns({"feed": F.col(feed), "day": F.col(day)})
-    fresh.write.mode("append").partitionBy("feed", "day").option("ignoreNullFields", "false").json(root)
+    by_part(fresh, "feed", "day").write.mode("append").partitionBy("feed", "day").option("ignoreNullFields", "false").json(root)
 
 
 def _landed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import os
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -194,3 +195,24 @@ def test_current_tracks_replace_their_history(spark, tmp_path):
     assert len(store.read_current(spark, f"{tmp_path}/scaler").first()["mean"]) == len(FEATURES)
     rows, _ = vectors.refreshed_index(history.where("title = 'New'"), clusters.limit(0))
     assert [r.mood_archetype for r in rows.collect()] == ["unknown"]
+
+
+def test_parts_get_few_files_however_many_tasks_write_them(spark, tmp_path):
+    rows = spark.range(400).select(F.col("id"), F.lit("forum").alias("feed"), F.concat(F.lit("2024-01-0"), F.col("id") % 3 + 1).alias("fetched_on"))
+    rows = rows.repartition(6)
+    landing.land_batches(rows, f"{tmp_path}/landed", "feed", "fetched_on")
+    version = store.write_version(rows, f"{tmp_path}/table", "fetched_on")
+    for parts, root in ((3, f"{tmp_path}/landed/feed=forum"), (3, version)):
+        assert [len(list(p.glob("part-*"))) for p in Path(root).glob("*=*")] == [1] * parts
+    assert spark.read.parquet(version).count() == landing.read_landed(spark, f"{tmp_path}/landed", rows.schema).count() == 400
+
+
+def test_refreshed_index_reads_the_labelled_history_once(spark, tmp_path):
+    """The index comes from a written copy of the labelled tracks, not from joining them again."""
+    columns = "title string, artist string, chart_name string, rank long, itunes_track_id long, mood_archetype string"
+    rows = spark.createDataFrame([("a", "x", "Hot 100", 1, 1, "groovy"), ("b", "x", "Hot 100", 2, 2, "peaceful")], columns)
+    rows = rows.withColumns({f: F.col("rank") * 1.5 for f in FEATURES})
+    rows.write.parquet(f"{tmp_path}/labelled")
+    index, _ = vectors.refreshed_index(rows.where("rank = 1").drop("mood_archetype"), spark.read.parquet(f"{tmp_path}/labelled"))
+    assert not [f for f in index.inputFiles() if f"{tmp_path}" in f]
+    assert {(r.title, r.mood_archetype, r.is_current) for r in index.collect()} == {("a", "groovy", True), ("b", "peaceful", False)}
