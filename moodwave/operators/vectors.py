@@ -240,6 +240,8 @@ def refreshed_index(current: DataFrame, labelled: DataFrame, features=FEATURES)
     none, and replaces the same track's row of the history.  ``labelled`` comes from ``labelled_positions``.
     """
     columns = ["title", "artist", "chart_name", "rank", "itunes_track_id", *features]
+    # Written once: the scaler, the centroids and the index all read the labelled tracks.
+    labelled = stored(labelled.select(*columns, "mood_archetype"), "labelled-tracks")
     scaler = stored(fit_scaler(labelled.select(*columns).unionByName(current.select(*columns)), features), "scaler")
     params = scaler_values(scaler)
     known = standardize(labelled.select(*columns, "mood_archetype"), params, features, out="values")
