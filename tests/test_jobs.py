@@ -49,6 +49,26 @@ def test_backfilled_rows_keep_their_names(spark):
     assert [(r.title, r.artist, r.itunes_track_id) for r in rows] == [("Known Song", "Singer", 7), ("Strange Tune", "Nobody", None)]
 
 
+def test_backfill_parses_pages_once_in_many_tasks(spark, tmp_path, monkeypatch):
+    """Also when one small file holds all pages.  The pages are made up."""
+    row = '<li class="o-chart-results-list-row"><h3 id="title-of-a-story">Tune %d</h3></li>'
+    landed = spark.createDataFrame([(i, "c", "C", "2024-01-08", row % i) for i in range(64)],
+                                   "page_id long, chart_slug string, chart_name string, week_start string, html string")
+    landed.coalesce(1).write.parquet(f"{tmp_path}/pages")
+    history = spark.createDataFrame([("c", "C", "2024-01-01")], "chart_slug string, chart_name string, week_start string")
+    catalog = spark.createDataFrame([(7, "Known Song", "Singer", "a", None, 1, "2020", "Pop", "singer", 1)], CATALOG)
+    parse, tasks = daily.pages.extract_chart_rows, []
+
+    def counted(wanted):
+        tasks.append(wanted.select(F.spark_partition_id()).distinct().count())
+        return parse(wanted)
+
+    monkeypatch.setattr(daily.pages, "extract_chart_rows", counted)
+    rows = daily.backfill_rows(history, spark.read.parquet(f"{tmp_path}/pages"), catalog, F.lit("2024-01-22").cast("date"))
+    assert "html" not in rows._jdf.queryExecution().toString()
+    assert rows.count() == 64 and tasks[0] >= spark.sparkContext.defaultParallelism
+
+
 def test_unknown_emotions_are_not_described(spark):
     rows = spark.createDataFrame([(None, None), (0.2, 0.7)], "fear double, neutral double")
     parts = describe.context_parts(F.lit("nowhere"), {"fear": F.col("fear"), "neutral": F.col("neutral")})
