refresh_track_index: label the chart history in one pass over each table

Symptom: refreshing the index scanned the chart history 11 times, mostly with all audio features.
Evidence: choosing each track's latest labelled week read the history twice and the mood labels three times, and the current tracks were selected from the history again for the scaler and for the index.
Fix: the first row of each track and week and the moods of each place are grouped once and joined once, which gives the latest week, the row's own mood and its substitute together. The current tracks are written once.
Effect: at 1 GB of input CPU 975 -> 582 s, shuffle 2.27 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.30 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 190 -> 151 MB; at 6 GB of input CPU 2942 -> 1952 s, shuffle 13.84 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 24.24 -> 13.73 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 319 -> 201 MB; with hot keys, at 1 GB of input CPU 838 -> 663 s, shuffle 2.24 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 190 -> 151 MB.

@@ -9,6 +9,8 @@ embedded as literals, so no join or cartesian product touches the large side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,31 +151,31 @@ def label_history(history: DataFrame, clusters: DataFrame) -> DataFrame:
     row per track key: the latest week, then lowest rank, then chart name.
 
     ``clusters`` carries title, artist, week_start, chart_name, rank and
-    mood_archetype, and may carry itunes_track_id.  Labelled keys are semi-joined (no
-    fan-out).  The mood is the chosen row's own label; a row without one takes mood and
-    catalog id from the first labelled row of its track and week.
+    mood_archetype, and may carry itunes_track_id.  The mood is the chosen row's own
+    label; a row without one takes mood and catalog id from the first labelled row of its
+    track and week.
+
+    Both tables are read once.  Each is reduced to one row per place or week in every task before it
+    is shuffled, so a track with very many rows never meets a sort of all of them in one task.
     """
     keyed = history.where(F.col("tempo").isNotNull()).withColumn("title_key", key_form("title")) \
         .withColumn("artist_key", key_form("artist"))
     linked = "itunes_track_id" in clusters.columns
+    key, place = ["title_key", "artist_key"], ["rank", "chart_name", *["itunes_track_id"] * linked]
     labels = clusters.select(key_form("title").alias("title_key"), key_form("artist").alias("artist_key"),
-                             "week_start", "chart_name", "rank", "mood_archetype", *["itunes_track_id"] * linked)
-    marked = keyed.join(labels.select("title_key", "artist_key", "week_start").distinct(),
-                        ["title_key", "artist_key", "week_start"], "left_semi")
-    # Latest week per track (an aggregate, reduced per task before the shuffle),
-    # then the first row of that week; rows tied on week, rank and chart prefer
-    # one linked to the catalog.  A track with very many rows never meets a
-    # sort of all of them in one task.
-    key = ["title_key", "artist_key"]
-    latest = marked.groupBy(*key).agg(F.max("week_start").alias("week_start"))
-    at_latest = marked.join(latest, [*key, "week_start"], "left_semi")
-    chosen = first_per_key(at_latest, key, ["rank", "chart_name", F.col("itunes_track_id").isNull(),
-                                           "itunes_track_id"])
-    at = [*key, "week_start", "chart_name", "rank", *["itunes_track_id"] * linked]
-    own = labels.groupBy(*at).agg(F.min("mood_archetype").alias("_own"))
-    order = F.struct("rank", "chart_name", *["itunes_track_id"] * linked, "mood_archetype")
-    first = labels.groupBy(*key, "week_start").agg(F.min(order).alias("_first"))
-    out = chosen.join(own, at, "left").join(first, [*key, "week_start"])
+                             "week_start", *place, "mood_archetype")
+    # Null moods come first where rows are ordered, but are no label of their own place.
+    moods = labels.groupBy(*key, "week_start", *place).agg(
+        F.min("mood_archetype").alias("_known"), F.min(F.struct("mood_archetype")).alias("_mood"))
+    # Rows tied on rank and chart prefer one linked to the catalog.
+    order = F.struct("rank", "chart_name", F.col("itunes_track_id").isNull(), "itunes_track_id")
+    rest = [c for c in keyed.columns if c not in (*key, "week_start")]
+    weekly = keyed.groupBy(*key, "week_start").agg(F.min_by(F.struct(*rest), order).alias("_row"))
+    same_place = reduce(Column.__and__, [F.col(c) == F.col(f"_row.{c}") for c in place])
+    labelled = weekly.join(moods, [*key, "week_start"]).groupBy(*key, "week_start").agg(
+        F.first("_row").alias("_row"), F.min(F.when(same_place, F.col("_known"))).alias("_own"),
+        F.min(F.struct(*place, "_mood.mood_archetype")).alias("_first"))
+    out = first_per_key(labelled, key, ["week_start"], latest=True).select(*key, "week_start", "_row.*", "_own", "_first")
     if linked:
         out = out.withColumn("itunes_track_id", F.when(F.col("_own").isNull(), F.col("_first.itunes_track_id"))
                              .otherwise(F.col("itunes_track_id")))
@@ -240,8 +242,9 @@ def refreshed_index(current: DataFrame, labelled: DataFrame, features=FEATURES)
     none, and replaces the same track's row of the history.  ``labelled`` comes from ``labelled_positions``.
     """
     columns = ["title", "artist", "chart_name", "rank", "itunes_track_id", *features]
-    # Written once: the scaler, the centroids and the index all read the labelled tracks.
+    # Written once: the scaler and the index read both tables, the centroids the labelled tracks.
     labelled = stored(labelled.select(*columns, "mood_archetype"), "labelled-tracks")
+    current = stored(current.select(*columns), "current-tracks")
     scaler = stored(fit_scaler(labelled.select(*columns).unionByName(current.select(*columns)), features), "scaler")
     params = scaler_values(scaler)
     known = standardize(labelled.select(*columns, "mood_archetype"), params, features, out="values")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import os
+import random
 from pathlib import Path
 
 import pandas as pd
@@ -236,3 +237,30 @@ def test_refreshed_index_reads_the_labelled_history_once(spark, tmp_path):
     index, _ = vectors.refreshed_index(rows.where("rank = 1").drop("mood_archetype"), spark.read.parquet(f"{tmp_path}/labelled"))
     assert not [f for f in index.inputFiles() if f"{tmp_path}" in f]
     assert {(r.title, r.mood_archetype, r.is_current) for r in index.collect()} == {("a", "groovy", True), ("b", "peaceful", False)}
+
+
+def test_tracks_are_labelled_in_one_pass_over_each_table(spark, tmp_path):
+    """Rows with null, repeated and unlabelled places, against plain Python."""
+    draw = random.Random(6)
+    pick = lambda *values: draw.choice([*values, None])
+    rows = [(draw.choice("ab"), pick("x", "X ", "y"), pick("w1", "w2"), pick("C", "D"), pick(1, 2), pick(7, 8), pick(1.0, 2.0), pick("groovy", "peaceful"))
+            for _ in range(240)]
+    columns = "title string, artist string, week_start string, chart_name string, rank long, itunes_track_id long, tempo double, mood_archetype string"
+    for name, some in (("history", rows[:120] + rows[:9]), ("clusters", rows[100:])):
+        spark.createDataFrame(some, columns).write.parquet(f"{tmp_path}/{name}")
+    found = vectors.label_history(spark.read.parquet(f"{tmp_path}/history").drop("mood_archetype"), spark.read.parquet(f"{tmp_path}/clusters"))
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
+
+    nulls_first = lambda values: [(v is not None, v if v is not None else 0) for v in values]
+    track = lambda r: (r[0], r[1] and r[1].strip().lower(), r[2])
+    expected = {}
+    for key in sorted({track(r) for r in rows[100:] if r[1] and r[2]}):
+        at = [r for r in rows[:120] if track(r) == key and r[6] is not None]
+        if at:
+            labels = [(r[4], r[3], r[5], r[7]) for r in rows[100:] if track(r) == key]
+            rank, chart, track_id = min(((r[4], r[3], r[5]) for r in at), key=lambda p: (nulls_first(p[:2]), p[2] is None, p[2] or 0))
+            own = min((x[3] for x in labels if x[:3] == (rank, chart, track_id) and None not in x), default=None)
+            first = min(labels, key=nulls_first)
+            expected[key[:2]] = (key[2], rank, chart, track_id if own else first[2], own or first[3])
+    assert {(r.title_key, r.artist_key): (r.week_start, r["rank"], r.chart_name, r.itunes_track_id, r.mood_archetype) for r in found.collect()} == expected
+    assert len(expected) == 4
